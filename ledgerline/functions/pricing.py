@@ -22,8 +22,9 @@ def distinct_line_amount(lines: str = "addons") -> Column:
     so it needs no shuffle.
     """
     amounts = F.transform(F.array_distinct(F.col(lines)), lambda line: line["amount"])
-    return F.aggregate(amounts, F.lit(None).cast("bigint"),
-                       lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0)) + x))
+    total = F.aggregate(amounts, F.lit(None).cast("bigint"),
+                        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0)) + x))
+    return total.cast("double")
 
 
 def sum_field(lines: str, field: str) -> Column:
