@@ -81,12 +81,13 @@ def customer_as_of(customers: DataFrame, first_ord: int, last_ord: int) -> DataF
 
 
 def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
-             first_ord: int, last_ord: int) -> DataFrame:
+             first_ord: int, last_ord: int, extra: Sequence[str] = ()) -> DataFrame:
     """Snapshots of every month in ``[first_ord, last_ord]``, keyed (month, entity, id).
 
     ``priced`` is the output of :func:`ledgerline.operators.pricing.price_versions`,
     ``customers`` localized customer versions, ``month_rates`` rows of
-    (month_ord, currency_code, rate).
+    (month_ord, currency_code, rate).  ``extra`` names further version
+    columns to keep (such as ``resource_version``).
     """
     state = monthly_state(priced, ["entity", "id"], first_ord, last_ord)
     start = ordinal_start("month_ord")
@@ -127,7 +128,7 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
         "ARR_EUR": F.col("total_arr") * rate,
         "ARR_discount_EUR": F.col("total_arr_discount") * rate,
     })
-    return out.select(*SNAPSHOT_COLUMNS)
+    return out.select(*SNAPSHOT_COLUMNS, *extra)
 
 
 def compare(current: DataFrame, previous: DataFrame) -> DataFrame:
