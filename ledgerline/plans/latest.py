@@ -60,7 +60,7 @@ def latest_children(raw_child: DataFrame, parents: DataFrame, parent_col: str, o
     return lines.distinct()
 
 
-def subscription_history(raw: DataFrame) -> DataFrame:
+def live_version_history(raw: DataFrame) -> DataFrame:
     """All versions of live subscriptions, one per (entity, id, updated_epoch): the greatest resource_version."""
     live = purge_deleted(raw, PARENT_KEY)
     one = newest_per_key(live, ["entity", "id", "updated_epoch"], order=["resource_version", "landed_at"])
@@ -146,9 +146,9 @@ def latest_rates(spark: SparkSession, base_dir: str, warehouse: Warehouse | None
     return _overwrite_and_read(spark, out, wh.path("latest_rates"))
 
 
-def subscription_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def subscription_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """De-duplicated version history of live subscriptions."""
-    return subscription_history(N.raw_subscriptions(H.localized_subscriptions(spark, base_dir)))
+    return live_version_history(N.raw_subscriptions(H.localized_subscriptions(spark, base_dir)))
 
 
 def subscription_validity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,3 +217,35 @@ def latest_tables(spark: SparkSession, base_dir: str, warehouse: Warehouse | Non
     H.write_customer_tables(spark, H.localized_customers(spark, base_dir), raw_dir)
     append_raw(R.unpivot_rates(tables.rate_feed(spark, base_dir)), f"{raw_dir}/{RATE_TABLE}", partition_by=())
     return rebuild_latest(spark, raw_dir, wh)
+
+
+LATEST_IN_EUR_COLUMNS = ["entity", "id", "customer_id", "status", "currency_code", "rate", "total_plan_value",
+                         "total_mrr", "total_mrr_discount", "total_plan_value_EUR", "MRR_EUR", "MRR_discount_EUR",
+                         "ARR_EUR", "ARR_discount_EUR"]
+
+
+def latest_in_eur(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest live subscriptions priced and converted to EUR at the newest known rates.
+
+    The newest live version is chosen first and only those versions are
+    priced, so the cost follows the number of subscriptions, not of versions.
+    """
+    from ledgerline.operators.joins import bounded_broadcast
+    from ledgerline.operators.pricing import price_versions
+
+    loc = H.localized_subscriptions(spark, base_dir)
+    newest = newest_per_key(loc, PARENT_KEY, ORDER, deleted="deleted")
+    priced = price_versions(newest, tables.coupon_catalog(spark, base_dir))
+    quotes = R.latest_rates(R.unpivot_rates(tables.rate_feed(spark, base_dir)))
+    per_unit = bounded_broadcast(quotes.select(
+        "currency_code", F.try_divide(F.lit(1.0), F.col("rate")).alias("_latest_rate")))
+    j = priced.join(per_unit, "currency_code", "left")
+    rate = F.when(F.col("currency_code") == R.BASE_CURRENCY, F.lit(1.0)).otherwise(F.col("_latest_rate"))
+    j = j.withColumn("rate", rate)
+    return j.withColumns({
+        "total_plan_value_EUR": F.col("total_plan_value") * F.col("rate"),
+        "MRR_EUR": F.col("total_mrr") * F.col("rate"),
+        "MRR_discount_EUR": F.col("total_mrr_discount") * F.col("rate"),
+        "ARR_EUR": (F.col("total_mrr") * 12) * F.col("rate"),
+        "ARR_discount_EUR": (F.col("total_mrr_discount") * 12) * F.col("rate"),
+    }).select(*LATEST_IN_EUR_COLUMNS)

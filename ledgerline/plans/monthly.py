@@ -185,6 +185,11 @@ def customer_asof_month_end(spark: SparkSession, base_dir: str, year: int = DEFA
     return state.select("entity", "customer_id", "company", "customer_deleted", "updated_at")
 
 
+def rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean daily quote per currency and date with its EUR-per-unit inverse (EUR excluded)."""
+    return rate_series_frame(spark, base_dir).select("currency_code", "date", "quote", "eur_per_unit")
+
+
 def month_end_rates(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,
                     last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
     """The EUR rate of every currency each month converts with (quote of the next month's 1st, inverted)."""
