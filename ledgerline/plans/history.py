@@ -14,7 +14,7 @@ from ledgerline import schemas as S
 from ledgerline.operators import normalize as N
 from ledgerline.session import new_run_dir
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import append_raw, read_back
+from ledgerline.sources.sinks import append_raw, read_back, write_and_read
 
 
 def landed_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ RAW_CUS_COLUMNS = [c for c, _ in S.RAW_CUSTOMER_COLUMNS]
 
 
 def _append_and_read(spark, df: DataFrame, path: str) -> DataFrame:
-    append_raw(df, path)
-    return read_back(spark, path, df.columns)
+    return write_and_read(spark, df, path)
 
 
 def write_subscription_tables(spark: SparkSession, localized: DataFrame, catalog: DataFrame,
@@ -69,16 +68,18 @@ def normalize_subscriptions(spark: SparkSession, base_dir: str, raw_dir: str | N
     kept), epochs in site-local time, nested fields moved to child tables.
     """
     raw_dir = raw_dir or new_run_dir(spark, "raw")
-    paths = write_subscription_tables(spark, localized_subscriptions(spark, base_dir),
-                                      tables.coupon_catalog(spark, base_dir), raw_dir)
-    return read_back(spark, paths["subscriptions"], RAW_SUB_COLUMNS)
+    localized = localized_subscriptions(spark, base_dir)
+    paths = write_subscription_tables(spark, localized, tables.coupon_catalog(spark, base_dir), raw_dir)
+    return read_back(spark, paths["subscriptions"], RAW_SUB_COLUMNS,
+                     schema=N.raw_subscriptions(localized).schema)
 
 
 def normalize_customers(spark: SparkSession, base_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Normalise every landed customer version into the four raw customer tables."""
     raw_dir = raw_dir or new_run_dir(spark, "raw")
-    paths = write_customer_tables(spark, localized_customers(spark, base_dir), raw_dir)
-    return read_back(spark, paths["customers"], RAW_CUS_COLUMNS)
+    localized = localized_customers(spark, base_dir)
+    paths = write_customer_tables(spark, localized, raw_dir)
+    return read_back(spark, paths["customers"], RAW_CUS_COLUMNS, schema=N.raw_customers(localized).schema)
 
 
 def _child(spark, base_dir, name, raw_dir, build) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerline.operators import rates as R
 from ledgerline.operators.versions import newest_per_key, purge_deleted, validity
 from ledgerline.plans import history as H
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import overwrite_table, read_back
+from ledgerline.sources.sinks import overwrite_table, read_back, write_and_read
 from ledgerline.sources.warehouse import Warehouse, list_subfolders
 
 PARENT_KEY = ["entity", "id"]
@@ -70,8 +70,7 @@ def live_version_history(raw: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs over the input tables
 
 def _overwrite_and_read(spark, df: DataFrame, path: str) -> DataFrame:
-    overwrite_table(df, path)
-    return read_back(spark, path, df.columns)
+    return write_and_read(spark, df, path, mode="overwrite", partition_by=())
 
 
 def latest_subscriptions(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

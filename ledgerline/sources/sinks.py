@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def append_raw(df: DataFrame, path: str, partition_by: Sequence[str] = ("entity",)) -> None:
@@ -32,12 +33,29 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-              merge_schema: bool = True) -> DataFrame:
-    """Read a written table; ``columns`` restores the column order partitioning moved."""
-    df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+              merge_schema: bool = True, schema: T.StructType | None = None) -> DataFrame:
+    """Read a written table; ``columns`` restores the column order partitioning moved.
+
+    With ``schema`` (the written DataFrame's schema) a table that received no
+    rows reads back as empty instead of failing schema inference.
+    """
+    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
 
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, mode: str = "append",
+                   partition_by: Sequence[str] = ("entity",)) -> DataFrame:
+    """Write ``df`` (append or overwrite) and return the stored rows in ``df``'s column order."""
+    if mode == "append":
+        append_raw(df, path, partition_by)
+    else:
+        overwrite_table(df, path, partition_by)
+    return read_back(spark, path, df.columns, schema=df.schema)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
