@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 2_000_000
 
 
+# Outcome of each size check, by session and plan, so a dimension read again
+# in the same session is not counted again.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows.
 
@@ -17,8 +22,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     bound is exceeded.  Beyond the bound the plan is left to the optimizer and
     AQE, which pick a shuffled join from runtime sizes.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def with_zone(df: DataFrame, zones: DataFrame, entity: str = "entity", tz: str = "tz") -> DataFrame:

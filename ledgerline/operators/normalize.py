@@ -25,6 +25,22 @@ def _local(c: str) -> Column:
     return epoch_to_local(c, "tz")
 
 
+def extract_child(df: DataFrame, field: str, parent_keys: dict[str, str], child_fields: list[str]) -> DataFrame:
+    """One row per element of a nested list (or per non-null nested object) stamped with parent keys.
+
+    ``parent_keys`` maps output names to parent columns; they win over child
+    fields of the same name.  A null or empty list gives no row.
+    """
+    dtype = dict(df.dtypes)[field]
+    parents = [F.col(src).alias(dst) for dst, src in parent_keys.items()]
+    if dtype.startswith("array"):
+        rows = df.select(*parents, F.explode(field).alias("_child"))
+    else:
+        rows = df.where(F.col(field).isNotNull()).select(*parents, F.col(field).alias("_child"))
+    kept = [f for f in child_fields if f not in parent_keys]
+    return rows.select(*parent_keys, *[F.col(f"_child.{f}").alias(f) for f in kept])
+
+
 # ---------------------------------------------------------------- subscriptions
 
 def localize_subscriptions(feed: DataFrame, zones: DataFrame) -> DataFrame:

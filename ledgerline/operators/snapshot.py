@@ -94,6 +94,9 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     end = ordinal_start(F.col("month_ord") + 1)
     kept = state.where(((F.col("current_term_start") <= end) & (F.col("current_term_end") >= start))
                        | (F.col("status") == "future"))
+    # The kept rows feed both the customer aggregation and the join back; a
+    # reliable checkpoint (in the shared checkpoint folder) computes them once.
+    kept = kept.checkpoint(eager=True)
 
     # Customer-level flags: aggregated per (month, site, customer) with map-side
     # combine, then joined back (AQE splits a hot customer's partition).
@@ -131,6 +134,11 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     return out.select(*SNAPSHOT_COLUMNS, *extra)
 
 
+def order_snapshot(df: DataFrame) -> DataFrame:
+    """Snapshot rows in descending subscription id order, for consumers that need a stable listing."""
+    return df.orderBy(F.desc("id"), "entity", "month")
+
+
 def compare(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Each current snapshot row with the previous month's ARR, currency effect and upsell, in major units.
 

@@ -26,12 +26,15 @@ def landed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(S.customer_schema()).parquet(tables.table_path(base_dir, "customer_feed"))
 
 
+
 def localized_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.localize_subscriptions(landed_subscriptions(spark, base_dir), tables.site_zones(spark, base_dir))
+    """Landed subscriptions typed for raw history, nested fields attached, spread for per-row work."""
+    return N.localize_subscriptions(tables.spread(landed_subscriptions(spark, base_dir)),
+                                    tables.site_zones(spark, base_dir))
 
 
 def localized_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.localize_customers(landed_customers(spark, base_dir), tables.site_zones(spark, base_dir))
+    return N.localize_customers(tables.spread(landed_customers(spark, base_dir)), tables.site_zones(spark, base_dir))
 
 
 RAW_SUB_COLUMNS = [c for c, _ in S.RAW_SUBSCRIPTION_COLUMNS]

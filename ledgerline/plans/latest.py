@@ -45,8 +45,14 @@ LATEST_NAMES = {
 }
 
 
-def latest_parents(raw: DataFrame) -> DataFrame:
-    """Newest live version per (entity, id): purge and pick in one aggregation."""
+def latest_parents(raw: DataFrame, history: bool = False) -> DataFrame:
+    """Newest live version per (entity, id): purge and pick in one aggregation.
+
+    With ``history=True`` every live version is kept instead (one per update
+    instant), with deleted keys still purged.
+    """
+    if history:
+        return live_version_history(raw)
     return newest_per_key(raw, PARENT_KEY, ORDER, deleted="deleted")
 
 
@@ -176,32 +182,35 @@ def rebuild_latest(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFram
 
     Raises ``ValueError`` for a raw table whose key is unknown.  Each latest
     table is replaced wholly and registered as ``latest_*`` in the warehouse
-    database.  Returns (table_name, row_count) per written table.
+    database.  Parent tables are written first and their stored copy drives
+    the child tables, so full history is resolved once per parent.  Returns
+    (table_name, row_count) per written table.
     """
     found = list_subfolders(spark, raw_dir)
     unknown = [t for t in found if t not in PARENT_TABLES and t not in CHILD_TABLES and t != RATE_TABLE]
     if unknown:
         raise ValueError(f"raw tables with unknown key: {unknown}")
-    parents = {}
-    written = []
-    for name in [t for t in PARENT_TABLES if t in found]:
-        parents[name] = latest_parents(read_back(spark, f"{raw_dir}/{name}"))
-        written.append((name, parents[name]))
-    for name in [t for t in CHILD_TABLES if t in found]:
-        parent_table, parent_col, single = CHILD_TABLES[name]
-        if parent_table not in parents:
-            raise ValueError(f"raw table {name} has no parent table {parent_table}")
-        written.append((name, latest_children(read_back(spark, f"{raw_dir}/{name}"), parents[parent_table],
-                                              parent_col, single)))
-    if RATE_TABLE in found:
-        written.append((RATE_TABLE, R.latest_rates(read_back(spark, f"{raw_dir}/{RATE_TABLE}"))))
-    counts = []
-    for name, df in written:
+    missing = [t for t in found if t in CHILD_TABLES and CHILD_TABLES[t][0] not in found]
+    if missing:
+        raise ValueError(f"raw tables without their parent table: {missing}")
+
+    def publish_latest(name: str, df: DataFrame) -> DataFrame:
         target = LATEST_NAMES[name]
         overwrite_table(df, wh.path(target))
         spark.sql(f"DROP TABLE IF EXISTS {wh.table(target)}")
         spark.catalog.createTable(wh.table(target), path=wh.path(target), source="parquet")
-        counts.append((target, spark.table(wh.table(target)).count()))
+        return spark.table(wh.table(target))
+
+    stored = {}
+    for name in [t for t in PARENT_TABLES if t in found]:
+        stored[name] = publish_latest(name, latest_parents(read_back(spark, f"{raw_dir}/{name}")))
+    for name in [t for t in CHILD_TABLES if t in found]:
+        parent_table, parent_col, single = CHILD_TABLES[name]
+        child = latest_children(read_back(spark, f"{raw_dir}/{name}"), stored[parent_table], parent_col, single)
+        stored[name] = publish_latest(name, child)
+    if RATE_TABLE in found:
+        stored[RATE_TABLE] = publish_latest(RATE_TABLE, R.latest_rates(read_back(spark, f"{raw_dir}/{RATE_TABLE}")))
+    counts = [(LATEST_NAMES[name], df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -42,6 +42,7 @@ def priced_until(spark: SparkSession, base_dir: str, last_ord: int | None = None
     feed = landed_subscriptions(spark, base_dir)
     if last_ord is not None:
         feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
+    feed = tables.spread(feed)
     zones = tables.site_zones(spark, base_dir)
     return price_versions(localize_subscriptions(feed, zones), tables.coupon_catalog(spark, base_dir))
 
@@ -50,7 +51,7 @@ def customers_until(spark: SparkSession, base_dir: str, last_ord: int | None = N
     feed = landed_customers(spark, base_dir)
     if last_ord is not None:
         feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
-    return localize_customers(feed, tables.site_zones(spark, base_dir))
+    return localize_customers(tables.spread(feed), tables.site_zones(spark, base_dir))
 
 
 def rate_series_frame(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -533,6 +533,38 @@ SELECT mo.month, count(c.id) AS continuing, coalesce(sum(c.ARR_EUR_PREV), 0.0) A
        coalesce(sum(c.ARR_EUR), 0.0) AS arr_now
 FROM ({_months(FIRST, LAST)}) mo LEFT JOIN c ON c.month = mo.month GROUP BY mo.month"""
 
+MRR_MOVEMENTS_MONTH = f"""
+WITH s AS (SELECT * FROM ({_snapshot_rows(_previous(FIRST), LAST)})
+           WHERE status IN ('active', 'non_renewing') AND rate IS NOT NULL),
+rates AS ({_month_end_rates(FIRST, LAST)}),
+now AS (SELECT month, entity, id, ARR_EUR AS a_now FROM s WHERE month >= '{FIRST}'),
+prev AS (
+  SELECT strftime(CAST(s.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS month, s.entity, s.id,
+         s.ARR_EUR AS a_prev, coalesce(s.total_arr * r.rate, s.ARR_EUR) AS a_prev_now
+  FROM s LEFT JOIN rates r
+    ON r.month = strftime(CAST(s.month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m')
+   AND r.currency_code = s.currency_code
+  WHERE s.month < '{LAST}'),
+j AS (SELECT coalesce(n.month, p.month) AS month, coalesce(n.entity, p.entity) AS entity, n.a_now, p.a_prev,
+             p.a_prev_now
+      FROM now n FULL OUTER JOIN prev p ON p.month = n.month AND p.entity = n.entity AND p.id = n.id)
+SELECT mo.month, e.entity,
+  coalesce(sum(j.a_prev), 0.0) AS arr_prev,
+  coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL THEN j.a_prev_now - j.a_prev END), 0.0)
+    AS fx_effect,
+  coalesce(sum(CASE WHEN j.a_prev IS NULL THEN j.a_now END), 0.0) AS new_arr,
+  coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL AND j.a_now - j.a_prev_now > 0
+                    THEN j.a_now - j.a_prev_now END), 0.0) AS expansion,
+  coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL AND j.a_now - j.a_prev_now < 0
+                    THEN j.a_now - j.a_prev_now END), 0.0) AS contraction,
+  coalesce(sum(CASE WHEN j.a_now IS NULL THEN -j.a_prev END), 0.0) AS churned_arr,
+  coalesce(sum(j.a_now), 0.0) AS arr_now,
+  count(CASE WHEN j.a_prev IS NULL AND j.a_now IS NOT NULL THEN 1 END) AS new_subscriptions,
+  count(CASE WHEN j.a_now IS NULL AND j.a_prev IS NOT NULL THEN 1 END) AS churned_subscriptions
+FROM ({_months(FIRST, LAST)}) mo CROSS JOIN (SELECT DISTINCT entity FROM site_zones) e
+LEFT JOIN j ON j.month = mo.month AND j.entity = e.entity
+GROUP BY mo.month, e.entity"""
+
 LATEST_IN_EUR = f"""
 WITH latest AS ({LATEST_SUBSCRIPTIONS}),
 priced AS ({PRICED}),
@@ -729,6 +761,7 @@ QUERIES = {
     "fx_effect_by_currency_month": FX_EFFECT_BY_CURRENCY_MONTH,
     "arr_bridge_month": ARR_BRIDGE_MONTH,
     "latest_in_eur": LATEST_IN_EUR,
+    "mrr_movements_month": MRR_MOVEMENTS_MONTH,
     "changed_since": CHANGED_SINCE,
     "unwrap_invoice_pages": UNWRAP_INVOICE_PAGES,
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES,

@@ -264,3 +264,24 @@ def test_unknown_raw_table_fails(spark, tmp_path):
     spark.range(1).write.parquet(wh.path("raw/mystery"))
     with pytest.raises(ValueError):
         latest.rebuild_latest(spark, wh.raw_dir(), wh)
+
+
+def test_page_quarantine_reasons_and_unwrap(spark, tmp_path):
+    # API pages made up for the test: throttled, truncated, wrong shape, empty and normal.
+    def page(pid, status, body):
+        return {"page_id": pid, "entity": "eu", "resource": "invoice", "http_status": status, "body": body,
+                "fetched_at": dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)}
+
+    invoice = ('{"invoice":{"id":"i1","customer_id":"c","status":"paid","updated_at":100,"total":5,'
+               '"deleted":false,"resource_version":1,"line_items":[{"id":"l1"},{"id":"l2"}]}}')
+    pages = [page(1, 429, '{"message":"throttled"}'), page(2, 200, '{"list":[{"invoice":'),
+             page(3, 200, '{"message":"no list here"}'), page(4, 200, '[1,2]'), page(5, 200, '{"list":[]}'),
+             page(6, 200, '{"list":[' + invoice + ',' + invoice.replace('"i1"', '"i2"') + '],"next_offset":"x"}')]
+    base = _folder(spark, tmp_path, [subscription(id="a", customer_id="c", updated_at=D("2021-01-01"))],
+                   pages=pages)
+    reasons = {r["page_id"]: r["reason"] for r in ingest.quarantine_bad_pages(spark, base).collect()}
+    assert reasons == {1: "http_status", 2: "invalid_json", 3: "no_list", 4: "no_list"}
+    records = ingest.unwrap_invoice_pages(spark, base).orderBy("position").collect()
+    assert [(r["page_id"], r["position"], r["id"], r["subscription_id"]) for r in records] == \
+        [(6, 0, "i1", None), (6, 1, "i2", None)]
+    assert ingest.latest_invoices(spark, base).first()["line_item_count"] == 2
