@@ -23,6 +23,7 @@ from ledgerline.functions.pricing import CHURN_STATUSES, LIVE_STATUSES, REVENUE_
 from ledgerline.functions.time import month_ordinal, ordinal_start, ordinal_to_month
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.versions import newest_per_key
+from ledgerline.session import shared_dir
 
 SNAPSHOT_COLUMNS = [
     "month", "entity", "id", "customer_id", "plan_id", "status", "currency_code", "started_at",
@@ -96,6 +97,7 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
                        | (F.col("status") == "future"))
     # The kept rows feed both the customer aggregation and the join back; a
     # reliable checkpoint (in the shared checkpoint folder) computes them once.
+    shared_dir(kept.sparkSession)
     kept = kept.checkpoint(eager=True)
 
     # Customer-level flags: aggregated per (month, site, customer) with map-side

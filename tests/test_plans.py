@@ -34,3 +34,20 @@ def test_priced_history_reads_only_needed_columns(spark):
     scan = [line for line in plan.splitlines() if "subscription_feed.parquet" in line][0]
     for unused in ["invoice_notes", "shipping_address", "cf_account_name", "contract_term"]:
         assert unused not in scan.split("ReadSchema:")[1]
+
+
+def test_no_window_groups_rows_by_customer(spark):
+    # One reseller owns a large share of the rows: customer-level flags must be aggregated, not windowed.
+    plan = _plan(monthly.snapshot_frame(spark, data_dir(SCALE), "2021-01", "2021-03"))
+    for line in plan.splitlines():
+        if "Window [" in line:
+            spec = line.split("windowspecdefinition(")[1].split(",")[0:3]
+            assert not any("customer_id" in part for part in spec)
+
+
+def test_cursor_bound_reaches_the_scan(spark):
+    from ledgerline.plans import ingest
+
+    plan = _plan(ingest.changed_since(spark, data_dir(SCALE)))
+    scan = [line for line in plan.splitlines() if "subscription_feed.parquet" in line][0]
+    assert "GreaterThanOrEqual(updated_at," in scan
