@@ -30,8 +30,3 @@ def to_flag(c) -> Column:
     return (F.when(col.isin(TRUE_SPELLINGS), F.lit(True))
             .when(col.isin(FALSE_SPELLINGS), F.lit(False))
             .otherwise(F.lit(None).cast("boolean")))
-
-
-def to_text(c) -> Column:
-    """Nullable text; nested values become compact JSON."""
-    return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")

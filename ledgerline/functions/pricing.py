@@ -67,7 +67,3 @@ def monthly_value(value: str) -> Column:
     return (F.when(bp.isNull() | (bp == 0), F.lit(0.0))
             .when(F.col("billing_period_unit") == "month", v / bp)
             .otherwise(v / (bp.cast("double") * 12)))
-
-
-def revenue_bearing(status: str = "status") -> Column:
-    return F.col(status).isin(REVENUE_STATUSES)

@@ -46,12 +46,6 @@ def epoch_to_local(c, tz) -> Column:
     return F.convert_timezone(F.lit("UTC"), _col(tz), utc_wall)
 
 
-def local_to_epoch(c, tz) -> Column:
-    """Inverse of :func:`epoch_to_local` for unambiguous local times (such as midnights)."""
-    utc_wall = F.convert_timezone(_col(tz), F.lit("UTC"), _col(c))
-    return F.timestamp_diff("SECOND", _epoch_ntz(), utc_wall)
-
-
 def month_ordinal(ts) -> Column:
     """Months since year 0 of a local timestamp or date: year * 12 + month - 1."""
     c = _col(ts)

@@ -17,7 +17,7 @@ BASE_CURRENCY = "EUR"
 
 def unpivot_rates(payloads: DataFrame) -> DataFrame:
     """One row per payload and non-null map entry: (currency_code, date, base, rate, fetched_at)."""
-    exploded = payloads.select(F.to_date("date").alias("date"), "base", "fetched_at",
+    exploded = payloads.select(F.col("date").try_cast("date").alias("date"), "base", "fetched_at",
                                F.explode("rates").alias("currency_code", "rate"))
     return (exploded.where(F.col("rate").isNotNull())
             .select("currency_code", "date", "base", "rate", "fetched_at"))

@@ -66,9 +66,3 @@ def validity(versions: DataFrame, keys: Sequence[str] = ("entity", "id"),
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
     return versions.withColumn("next_epoch", F.lead("updated_epoch").over(w))
-
-
-def as_of(df: DataFrame, keys: Sequence[str], cutoff: Column,
-          order: Sequence[str] = ("updated_epoch", "resource_version")) -> DataFrame:
-    """Each key's newest row satisfying ``cutoff`` (for example ``updated_at < month end``)."""
-    return newest_per_key(df.where(cutoff), keys, order=list(order))

@@ -609,7 +609,8 @@ SELECT entity, page_id, position,
        CAST(json_extract_string(e, '$.invoice.updated_at') AS BIGINT) AS updated_at,
        CAST(json_extract_string(e, '$.invoice.deleted') AS BOOLEAN) AS deleted,
        CAST(json_extract_string(e, '$.invoice.resource_version') AS BIGINT) AS resource_version,
-       CAST(json_array_length(e, '$.invoice.line_items') AS INTEGER) AS line_item_count
+       CAST(json_array_length(e, '$.invoice.line_items') AS INTEGER) AS line_item_count,
+       CAST(json_extract_string(e, '$.invoice.date') AS BIGINT) AS invoice_date
 FROM (SELECT entity, page_id, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position, unnest(l) AS e
       FROM (SELECT entity, page_id, json_extract(body, '$.list[*]') AS l FROM ({PAGES}) WHERE reason IS NULL))"""
 
@@ -632,6 +633,20 @@ SELECT entity, id, customer_id, subscription_id, status, currency_code, total, a
        resource_version, line_item_count
 FROM ranked WHERE rn = 1"""
 
+INVOICE_TOTALS_MONTH = f"""
+WITH r AS ({INVOICE_RECORDS}),
+dead AS (SELECT DISTINCT entity, id FROM r WHERE deleted),
+ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.entity, r.id ORDER BY r.updated_at DESC, r.resource_version DESC)
+           AS rn
+  FROM r WHERE NOT EXISTS (SELECT 1 FROM dead d WHERE d.entity = r.entity AND d.id = r.id))
+SELECT strftime({_loc('k.invoice_date')}, '%Y-%m') AS month, k.entity, k.currency_code, k.status,
+       count(*) AS invoices, CAST(sum(k.total) AS BIGINT) AS total, CAST(sum(k.amount_paid) AS BIGINT) AS amount_paid,
+       CAST(sum(k.amount_due) AS BIGINT) AS amount_due
+FROM ranked k LEFT JOIN site_zones z ON z.entity = k.entity
+WHERE k.rn = 1
+GROUP BY ALL"""
+
 LAND_INVOICES = f"""
 SELECT r.entity, r.page_id, r.id, r.customer_id, r.subscription_id, r.status, r.currency_code, r.total,
        r.amount_paid, r.amount_due, r.updated_at, r.deleted, r.line_item_count
@@ -766,6 +781,7 @@ QUERIES = {
     "unwrap_invoice_pages": UNWRAP_INVOICE_PAGES,
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES,
     "latest_invoices": LATEST_INVOICES,
+    "invoice_totals_month": INVOICE_TOTALS_MONTH,
     "land_invoices": LAND_INVOICES,
     "daily_ingestion": DAILY_INGESTION,
     "ingest_incremental": INGEST_INCREMENTAL,

@@ -81,12 +81,6 @@ CUSTOMER_CREDITS = ["promotional_credits", "refundable_credits", "excess_payment
 CUSTOMER_JSON_TEXT = ["consolidated_invoicing", "relationship", "use_default_hierarchy_settings",
                       "parent_account_access", "child_account_access", "cf_holding_id"]
 
-# Nested subscription fields that go to child tables (or are dropped) in raw history.
-SUBSCRIPTION_NESTED = ["addons", "contract_term", "event_based_addons", "charged_event_based_addons",
-                       "coupons", "shipping_address", "total_dues", "override_relationship"]
-CUSTOMER_NESTED = ["billing_address", "contacts", "balances"]
-
-
 @functools.cache
 def struct_type(ddl: str) -> T.StructType:
     """Parse a DDL schema (needs an active session; parsed once per process)."""

@@ -73,6 +73,7 @@ JOBS = {
     "unwrap_invoice_pages": ingest.unwrap_invoice_pages,
     "quarantine_bad_pages": ingest.quarantine_bad_pages,
     "latest_invoices": ingest.latest_invoices,
+    "invoice_totals_month": ingest.invoice_totals_month,
     "land_invoices": ingest.land_invoices,
     "daily_ingestion": ingest.daily_ingestion,
     "ingest_incremental": streaming.ingest_incremental,
