@@ -72,16 +72,26 @@ def ensure_month_table(spark: SparkSession, table: str, path: str, df: DataFrame
 
 
 def replace_months(spark: SparkSession, df: DataFrame, table: str, path: str, months: Iterable[str],
-                   partition_col: str = "month") -> dict[str, int]:
+                   partition_col: str = "month") -> None:
     """Replace the listed month partitions of ``table`` with the rows of ``df``.
 
-    Months present in ``df`` are written with one dynamic partition overwrite;
-    listed months without rows are emptied with a static overwrite.  Other
-    months are left untouched.  Returns the rows written per month.
+    A single month is written with one static-partition overwrite.  For a
+    range, months present in ``df`` are written with one dynamic partition
+    overwrite and listed months without rows are emptied with a static
+    overwrite.  Other months are left untouched.
     """
     months = sorted(set(months))
     ensure_month_table(spark, table, path, df, partition_col)
     data_cols = [c for c in spark.table(table).columns if c != partition_col]
+    if len(months) == 1:
+        # One static-partition overwrite replaces the month, and empties it when there are no rows.
+        view = f"_month_rows_{abs(hash((table, months[0])))}"
+        df.where(F.col(partition_col) == months[0]).select(*data_cols).createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = '{months[0]}') "
+                  f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
+        spark.catalog.dropTempView(view)
+        spark.sql(f"REFRESH TABLE {_quote(table)}")
+        return
     ordered = df.select(*data_cols, partition_col).where(F.col(partition_col).isin(months))
     ordered = ordered.persist()
     try:
@@ -100,7 +110,6 @@ def replace_months(spark: SparkSession, df: DataFrame, table: str, path: str, mo
     finally:
         ordered.unpersist()
     spark.sql(f"REFRESH TABLE {_quote(table)}")
-    return {m: counts.get(m, 0) for m in months}
 
 
 def read_months(spark: SparkSession, table: str, months: Iterable[str], partition_col: str = "month") -> DataFrame:
