@@ -565,6 +565,13 @@ FROM ({_months(FIRST, LAST)}) mo CROSS JOIN (SELECT DISTINCT entity FROM site_zo
 LEFT JOIN j ON j.month = mo.month AND j.entity = e.entity
 GROUP BY mo.month, e.entity"""
 
+NET_REVENUE_RETENTION_MONTH = f"""
+SELECT month, entity, arr_prev,
+       CASE WHEN arr_prev <> 0 THEN (arr_prev + fx_effect + expansion + contraction + churned_arr) / arr_prev END
+         AS net_retention,
+       CASE WHEN arr_prev <> 0 THEN (arr_prev + contraction + churned_arr) / arr_prev END AS gross_retention
+FROM ({MRR_MOVEMENTS_MONTH})"""
+
 LATEST_IN_EUR = f"""
 WITH latest AS ({LATEST_SUBSCRIPTIONS}),
 priced AS ({PRICED}),
@@ -777,6 +784,7 @@ QUERIES = {
     "arr_bridge_month": ARR_BRIDGE_MONTH,
     "latest_in_eur": LATEST_IN_EUR,
     "mrr_movements_month": MRR_MOVEMENTS_MONTH,
+    "net_revenue_retention_month": NET_REVENUE_RETENTION_MONTH,
     "changed_since": CHANGED_SINCE,
     "unwrap_invoice_pages": UNWRAP_INVOICE_PAGES,
     "quarantine_bad_pages": QUARANTINE_BAD_PAGES,

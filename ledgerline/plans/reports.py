@@ -283,3 +283,21 @@ def mrr_movements_month(spark: SparkSession, base_dir: str, first_month: str = D
             .join(F.broadcast(months), "month_ord"))
     movements = arr_movements(snaps, month_rates(spark, base_dir, first_ord, last_ord), grid)
     return movements.where(F.col("month") >= first_month)
+
+
+def net_revenue_retention_month(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,
+                                last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Net and gross ARR retention per month and site, from the ARR waterfall.
+
+    Net retention keeps last month's subscriptions' ARR at this month
+    (currency effect, expansion, contraction and churn included, new ARR
+    excluded); gross retention counts only contraction and churn.  Both are
+    null when there was no ARR last month.
+    """
+    moves = mrr_movements_month(spark, base_dir, first_month, last_month)
+    prev = F.col("arr_prev")
+    kept = prev + F.col("fx_effect") + F.col("expansion") + F.col("contraction") + F.col("churned_arr")
+    return moves.select(
+        "month", "entity", "arr_prev",
+        F.when(prev != 0, kept / prev).alias("net_retention"),
+        F.when(prev != 0, (prev + F.col("contraction") + F.col("churned_arr")) / prev).alias("gross_retention"))

@@ -66,6 +66,7 @@ JOBS = {
     "fx_effect_by_currency_month": reports.fx_effect_by_currency_month,
     "arr_bridge_month": reports.arr_bridge_month,
     "mrr_movements_month": reports.mrr_movements_month,
+    "net_revenue_retention_month": reports.net_revenue_retention_month,
     "approx_active_customers_month": reports.approx_active_customers_month,
     "approx_arr_quantiles_month": reports.approx_arr_quantiles_month,
     "latest_in_eur": latest.latest_in_eur,
