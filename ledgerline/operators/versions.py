@@ -57,12 +57,53 @@ def distinct_versions(df: DataFrame, keys: Sequence[str] = ("entity", "id", "res
     return newest_per_key(df, keys, order=["landed_at"])
 
 
+# Width of the time buckets that split one record's versions across tasks (30 days).
+BUCKET_SECONDS = 30 * 86400
+
+
 def validity(versions: DataFrame, keys: Sequence[str] = ("entity", "id"),
              order: Sequence[str] = ("updated_epoch", "resource_version")) -> DataFrame:
     """Adds ``next_epoch``: the next version's ``updated_epoch`` (null for the newest).
 
-    ``versions`` must hold one row per version.  The window groups one record's
-    versions, which are bounded by how often a record changes.
+    ``versions`` must hold one row per version.  Versions are split into
+    30-day buckets of their update time: a window inside each (key, bucket)
+    finds the next version there, and the first version of the key's next
+    non-empty bucket, found on a per-bucket summary whose size is bounded by
+    the number of buckets, covers the last version of each bucket.  No task
+    holds all versions of a busy key.
+    """
+    keys, order = list(keys), list(order)
+    bucket = F.floor(F.col("updated_epoch") / BUCKET_SECONDS).cast("bigint")
+    v = versions.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
+    v = v.withColumn("_next_inside", F.lead("updated_epoch").over(inside))
+    firsts = (v.groupBy(*keys, "_bucket")
+              .agg(F.min(_struct(order)).getField("updated_epoch").alias("_first_epoch")))
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    firsts = firsts.withColumn("_next_bucket_first", F.lead("_first_epoch").over(following)).drop("_first_epoch")
+    out = v.join(firsts, keys + ["_bucket"], "left")
+    out = out.withColumn("next_epoch", F.coalesce(F.col("_next_inside"), F.col("_next_bucket_first")))
+    return out.drop("_bucket", "_next_inside", "_next_bucket_first")
+
+
+def earliest_later(versions: DataFrame, value: str, out: str, keys: Sequence[str] = ("entity", "id"),
+                   order: Sequence[str] = ("updated_epoch", "resource_version")) -> DataFrame:
+    """Adds ``out``: the minimum of ``value`` over the key's newer versions (null for the newest).
+
+    Split by 30-day update buckets like :func:`validity`: a running minimum
+    inside each (key, bucket), combined with the minimum over the key's later
+    buckets from a per-bucket summary.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-    return versions.withColumn("next_epoch", F.lead("updated_epoch").over(w))
+    keys, order = list(keys), list(order)
+    bucket = F.floor(F.col("updated_epoch") / BUCKET_SECONDS).cast("bigint")
+    v = versions.withColumn("_bucket", bucket)
+    newer_inside = (Window.partitionBy(*keys, "_bucket").orderBy(*[F.desc(c) for c in order])
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    v = v.withColumn("_min_inside", F.min(value).over(newer_inside))
+    per_bucket = v.groupBy(*keys, "_bucket").agg(F.min(value).alias("_bucket_min"))
+    later = (Window.partitionBy(*keys).orderBy(F.desc("_bucket"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    per_bucket = per_bucket.withColumn("_min_later", F.min("_bucket_min").over(later)).drop("_bucket_min")
+    joined = v.join(per_bucket, keys + ["_bucket"], "left")
+    joined = joined.withColumn(out, F.least(F.col("_min_inside"), F.col("_min_later")))
+    return joined.drop("_bucket", "_min_inside", "_min_later")

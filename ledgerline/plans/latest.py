@@ -157,7 +157,11 @@ def subscription_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subscription_validity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validity interval [valid_from, valid_to) of every distinct subscription version."""
+    """Validity interval [valid_from, valid_to) of every distinct subscription version.
+
+    Intervals of one subscription chain without gaps: each ends where the next
+    version (by update time, then resource version) starts; the newest is open.
+    """
     from ledgerline.functions.time import epoch_to_local
     from ledgerline.operators.joins import with_zone
     from ledgerline.operators.versions import distinct_versions

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_date_of
+from ledgerline.operators.versions import earliest_later
 from ledgerline.sources import tables
 
 
 def late_versions(feed: DataFrame) -> DataFrame:
     """Versions that first landed after some newer version of the same subscription had landed.
 
-    Copies are folded per version first (map-side), then each subscription's
-    versions are scanned newest-first with a running minimum of landing times,
-    which is linear in the number of versions.
+    Copies are folded per version first (map-side); the earliest landing among
+    newer versions is then found per 30-day update bucket and across buckets
+    (see :func:`ledgerline.operators.versions.earliest_later`).
     """
     versions = (feed.groupBy("entity", "id", "resource_version")
                 .agg(F.max("updated_at").alias("updated_epoch"), F.min("landed_at").alias("first_landed_at")))
-    newer_first = (Window.partitionBy("entity", "id")
-                   .orderBy(F.desc("updated_epoch"), F.desc("resource_version"))
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    marked = versions.withColumn("newer_landed_at", F.min("first_landed_at").over(newer_first))
+    marked = earliest_later(versions, "first_landed_at", "newer_landed_at")
     return (marked.where(F.col("newer_landed_at") < F.col("first_landed_at"))
             .select("entity", "id", "resource_version", "updated_epoch", "first_landed_at", "newer_landed_at"))
 

@@ -76,3 +76,27 @@ def test_order_snapshot(spark):
     df = spark.createDataFrame([("2021-03", "eu", "s1"), ("2021-03", "eu", "s9"), ("2021-03", "us", "s5")],
                                "month string, entity string, id string")
     assert [r["id"] for r in order_snapshot(df).collect()] == ["s9", "s5", "s1"]
+
+
+def test_bucketed_next_and_earliest_later_match_brute_force(spark):
+    import random
+
+    from ledgerline.operators.versions import earliest_later, validity
+
+    rng = random.Random(7)
+    rows = []
+    for key in ["a", "b", "c"]:
+        for rv in range(60):
+            epoch = 1_600_000_000 + rng.choice([0, 1, 3600, 86400 * 29, 86400 * 31]) * rng.randint(0, 12)
+            rows.append((key, rv, epoch, 1_700_000_000 + rng.randint(0, 10_000)))
+    df = spark.createDataFrame(rows, "id string, resource_version bigint, updated_epoch bigint, landed bigint")
+    got_next = {(r["id"], r["resource_version"]): r["next_epoch"]
+                for r in validity(df, keys=["id"]).collect()}
+    got_min = {(r["id"], r["resource_version"]): r["newer_min"]
+               for r in earliest_later(df, "landed", "newer_min", keys=["id"]).collect()}
+    for key in ["a", "b", "c"]:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for i, r in enumerate(ordered):
+            later = ordered[i + 1:]
+            assert got_next[(key, r[1])] == (later[0][2] if later else None)
+            assert got_min[(key, r[1])] == (min(x[3] for x in later) if later else None)
