@@ -14,7 +14,7 @@ from ledgerline import schemas as S
 from ledgerline.operators import normalize as N
 from ledgerline.session import new_run_dir
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import append_raw, read_back, write_and_read
+from ledgerline.sources.sinks import append_raw, read_back, run_together, write_and_read
 
 
 def landed_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,23 +45,21 @@ def _append_and_read(spark, df: DataFrame, path: str) -> DataFrame:
     return write_and_read(spark, df, path)
 
 
+def _append_all(frames: dict[str, DataFrame], raw_dir: str) -> dict[str, str]:
+    paths = {name: f"{raw_dir}/{name}" for name in frames}
+    run_together([lambda df=df, path=paths[name]: append_raw(df, path) for name, df in frames.items()])
+    return paths
+
+
 def write_subscription_tables(spark: SparkSession, localized: DataFrame, catalog: DataFrame,
                               raw_dir: str) -> dict[str, str]:
-    """Append raw subscriptions and their four child tables; returns table -> path."""
-    paths = {}
-    for name, df in N.subscription_tables(localized, catalog).items():
-        paths[name] = f"{raw_dir}/{name}"
-        append_raw(df, paths[name])
-    return paths
+    """Append raw subscriptions and their four child tables (as concurrent jobs); returns table -> path."""
+    return _append_all(N.subscription_tables(localized, catalog), raw_dir)
 
 
 def write_customer_tables(spark: SparkSession, localized: DataFrame, raw_dir: str) -> dict[str, str]:
-    """Append raw customers and their three child tables; returns table -> path."""
-    paths = {}
-    for name, df in N.customer_tables(localized).items():
-        paths[name] = f"{raw_dir}/{name}"
-        append_raw(df, paths[name])
-    return paths
+    """Append raw customers and their three child tables (as concurrent jobs); returns table -> path."""
+    return _append_all(N.customer_tables(localized), raw_dir)
 
 
 def normalize_subscriptions(spark: SparkSession, base_dir: str, raw_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerline.operators import rates as R
 from ledgerline.operators.versions import newest_per_key, purge_deleted, validity
 from ledgerline.plans import history as H
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import overwrite_table, read_back, write_and_read
+from ledgerline.sources.sinks import overwrite_table, read_back, run_together, write_and_read
 from ledgerline.sources.warehouse import Warehouse, list_subfolders
 
 PARENT_KEY = ["entity", "id"]
@@ -198,22 +198,27 @@ def rebuild_latest(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFram
     if missing:
         raise ValueError(f"raw tables without their parent table: {missing}")
 
-    def publish_latest(name: str, df: DataFrame) -> DataFrame:
-        target = LATEST_NAMES[name]
-        overwrite_table(df, wh.path(target))
-        spark.sql(f"DROP TABLE IF EXISTS {wh.table(target)}")
-        spark.catalog.createTable(wh.table(target), path=wh.path(target), source="parquet")
-        return spark.table(wh.table(target))
-
-    stored = {}
-    for name in [t for t in PARENT_TABLES if t in found]:
-        stored[name] = publish_latest(name, latest_parents(read_back(spark, f"{raw_dir}/{name}")))
+    def write_latest(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        run_together([lambda df=df, name=name: overwrite_table(df, wh.path(LATEST_NAMES[name]))
+                      for name, df in frames.items()])
+        out = {}
+        for name in frames:
+            target = LATEST_NAMES[name]
+            spark.sql(f"DROP TABLE IF EXISTS {wh.table(target)}")
+            spark.catalog.createTable(wh.table(target), path=wh.path(target), source="parquet")
+            out[name] = spark.table(wh.table(target))
+        return out
+
+    stored = write_latest({name: latest_parents(read_back(spark, f"{raw_dir}/{name}"))
+                           for name in PARENT_TABLES if name in found})
+    children = {}
     for name in [t for t in CHILD_TABLES if t in found]:
         parent_table, parent_col, single = CHILD_TABLES[name]
-        child = latest_children(read_back(spark, f"{raw_dir}/{name}"), stored[parent_table], parent_col, single)
-        stored[name] = publish_latest(name, child)
+        children[name] = latest_children(read_back(spark, f"{raw_dir}/{name}"), stored[parent_table], parent_col,
+                                         single)
     if RATE_TABLE in found:
-        stored[RATE_TABLE] = publish_latest(RATE_TABLE, R.latest_rates(read_back(spark, f"{raw_dir}/{RATE_TABLE}")))
+        children[RATE_TABLE] = R.latest_rates(read_back(spark, f"{raw_dir}/{RATE_TABLE}"))
+    stored.update(write_latest(children))
     counts = [(LATEST_NAMES[name], df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

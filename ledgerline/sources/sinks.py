@@ -9,13 +9,28 @@ emptied too (dynamic partition overwrite alone would leave it in place).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def run_together(writes: Sequence[Callable[[], object]], max_parallel: int = 4) -> list:
+    """Run independent Spark writes as concurrent jobs; returns their results in order.
+
+    Each write is its own Spark job; submitting them from separate threads lets
+    the scheduler overlap them when a single write does not occupy every core.
+    The first failure is raised after all submitted writes have finished.
+    """
+    if len(writes) <= 1:
+        return [w() for w in writes]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
+
+
 def append_raw(df: DataFrame, path: str, partition_by: Sequence[str] = ("entity",)) -> None:
     """Append rows to a raw history table."""
     writer = df.write.mode("append").option("compression", "snappy")
