@@ -45,9 +45,14 @@ def merged_batches(spark: SparkSession, log_path: str) -> set[str]:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, log_path: str, batch_name: str,
-                buckets: int = BUCKETS) -> bool:
-    """Merge raw subscription rows of one batch into the stored table; False when already merged."""
-    if batch_name in merged_batches(spark, log_path):
+                buckets: int = BUCKETS, already_merged: set[str] | None = None) -> bool:
+    """Merge raw subscription rows of one batch into the stored table; False when already merged.
+
+    ``already_merged`` is the merged-batch log as read by the caller; without
+    it the log is read here.
+    """
+    merged = already_merged if already_merged is not None else merged_batches(spark, log_path)
+    if batch_name in merged:
         return False
     incoming = (batch.select(*RAW_COLUMNS)
                 .withColumn(TOMBSTONE_COL, F.coalesce(F.col("deleted"), F.lit(False)))
@@ -92,11 +97,13 @@ def upsert_latest_subscriptions(spark: SparkSession, base_dir: str,
     wh = warehouse or Warehouse.fresh(spark, "upsert")
     table_path, log_path = wh.path("latest_subscriptions"), wh.path("_merged_batches")
     raw = N.raw_subscriptions(H.localized_subscriptions(spark, base_dir))
+    merged = merged_batches(spark, log_path)
     for name, lo, hi in batch_windows(boundaries):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("landed_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("landed_at") < F.lit(hi))
-        merge_batch(spark, raw.where(cond), table_path, log_path, name)
+        if merge_batch(spark, raw.where(cond), table_path, log_path, name, already_merged=merged):
+            merged.add(name)
     return live_rows(spark, table_path)
