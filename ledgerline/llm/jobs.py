@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, near_dedup, quality_rules, sharding
+from ledgerline.llm import mixing, near_dedup, packing, quality_rules, secret_scan, sharding, topk_search
 from ledgerline.llm.text import words
 from ledgerline.session import shared_dir
 
@@ -45,3 +45,31 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies and the one document of it that is kept."""
     return near_dedup.near_duplicates(_read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and all spans with those of learned formats."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = secret_scan.scan_texts(docs).drop("text").checkpoint()
+    found = secret_scan.find_secrets(scanned)
+    base = F.filter("secrets", lambda s: ~s.startswith("format:"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS[:3]],
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+                        F.array_join("secrets", ",").alias("spans"), count("format"))
+
+
+def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents packed into sequences of 2,048 words, copies apart."""
+    return packing.pack_documents(_read(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, by integer inner product, of every fiftieth vector."""
+    vectors = _read(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), topk_search.quantized("embedding").alias("vector"))
+    found = topk_search.top_k(vectors, vectors.where("id % 50 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
