@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, near_dedup, packing, quality_rules, secret_scan, sharding, topk_search
+from ledgerline.llm import html_extract, language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding, topk_search
 from ledgerline.llm.text import words
 from ledgerline.session import shared_dir
 
@@ -73,3 +73,21 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), topk_search.quantized("embedding").alias("vector"))
     found = topk_search.top_k(vectors, vectors.where("id % 50 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under the language model; one in seven is held out of training."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", (remainder == 2).alias("held_out"))
+    return lm_scoring.score_texts(docs)
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extract.extract_main_text(_read(spark, data_dir, "pages"))
+
+
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with texts of known language as the model's examples."""
+    labelled = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return language_id.identify_languages(_read(spark, data_dir, "pages"), labelled)
