@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, found with HyperMinHash sketches.
 
-A document is its set of five-word shingles.  Hashes are dealt to 128 buckets; a
+A document is its set of five-word shingles.  Hashes are dealt to 256 buckets; a
 bucket's register keeps the smallest hash in floating form: its count of leading
 zeros and ten mantissa bits.  Two documents agree in a register about as often as
 their sets overlap, so documents that agree in any band of four registers become
@@ -9,9 +9,11 @@ estimates the overlap and drops hopeless candidates; the rest are confirmed on f
 sets.
 
 Large groups never turn into all pairs.  Documents with equal sets are one class
-from the start.  In each band's bucket, classes are first compared with the bucket's
-smallest and largest class only, the likeliest partner of each first.  Then just
-those pairs are compared that no chain of confirmed links joins already.
+from the start.  Of the classes that share a band, each is first compared with the
+smallest and the largest only, the likeliest partner first.  Then every two groups that
+share a band, but no chain of confirmed links yet, are compared by their likeliest pair,
+and at last by all pairs that still have a chance.  Those who share a band are compared
+inside a task, in blocks if they are many, and only promising pairs leave it.
 """
 
 from __future__ import annotations
@@ -26,18 +28,21 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingles import mixed, shingle_hashes
 
-BUCKETS, BAND, MANTISSA = 128, 4, 10
-BANDS = BUCKETS // BAND
-_SHIFT = np.uint64(64 - 7)
+BUCKETS, BAND, MANTISSA = 256, 4, 10
+#: Registers packed to longs, and how many of these longs serve as bands.
+LONGS, BANDS = BUCKETS // BAND, 32
+#: Classes of one band that a task compares at once.
+BLOCK = 1000
+_BITS = 8
 #: For each bucket, the order in which an empty one borrows from others.
 _LENDERS = np.argsort(mixed(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The 128 registers of a sorted, non-empty set of hashes."""
-    bucket = (shingles >> _SHIFT).astype(np.int64)
+    """The registers of a sorted, non-empty set of hashes."""
+    bucket = (shingles >> np.uint64(64 - _BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
-    least = (shingles[first] << np.uint64(7)).astype(np.float64)
+    least = (shingles[first] << np.uint64(_BITS)).astype(np.float64)
     mantissa, exponent = np.frexp(least)
     zeros = np.where(least > 0, 64 - exponent, 63)
     compressed = (zeros << MANTISSA) | (np.maximum(0, mantissa * 2 - 1) * (1 << MANTISSA)).astype(np.int64)
@@ -65,10 +70,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = shingle_hashes(text.as_py())
             size.append(len(shingles))
             prints.append((np.add.reduce(mixed(shingles)).item(), np.bitwise_xor.reduce(shingles).item()))
-            bands.append(registers(shingles).view(np.int64) if len(shingles) else np.zeros(BANDS, dtype=np.int64))
+            bands.append(registers(shingles).view(np.int64) if len(shingles) else np.zeros(LONGS, dtype=np.int64))
         prints = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         flat = pa.array(np.concatenate([*bands, np.zeros(0, dtype=np.int64)]))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, LONGS, dtype=np.int32)), flat)
         yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
                                           lists], names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
 
@@ -86,19 +91,74 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(overlap)], names=["a", "b", "overlap"])
 
 
-def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, None
+def _compare(least: float, likeliest: bool):
+    """Promising pairs among rows that share a band and lie next to each other, from different groups."""
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        place, part, ids, group, band, n = (rows.column(c).to_numpy() for c in ("place", "part", "id", "component", "band", "n_shingles"))
+        within = rows.column("within").to_numpy(zero_copy_only=False)
+        longs = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, LONGS)
+        marks = longs.view(np.uint16)
+        found = [np.zeros((0, 3))]
+        for lag in range(1, len(ids)):
+            together = place[lag:] == place[:-lag]
+            if not together.any():
+                break
+            x = np.flatnonzero(together & (group[lag:] != group[:-lag]) & (within[lag:] | (part[lag:] != part[:-lag])))
+            overlap = estimated_overlap(marks[x], marks[x + lag], n[x], n[x + lag])
+            x, overlap = x[overlap >= least], overlap[overlap >= least]
+            # Of all the bands that a pair shares, the first one reports it.
+            first = (longs[x, :BANDS] == longs[x + lag, :BANDS]).argmax(axis=1) == band[x]
+            found.append(np.stack([x[first], x[first] + lag, overlap[first]], axis=1))
+        x, y, overlap = np.concatenate(found).T
+        x, y = x.astype(np.int64), y.astype(np.int64)
+        if likeliest and len(x):
+            low, high = np.minimum(group[x], group[y]), np.maximum(group[x], group[y])
+            order = np.lexsort((-overlap, high, low))
+            fresh = np.flatnonzero(np.diff(low[order], prepend=-1) | np.diff(high[order], prepend=-1))
+            x, y = x[order[fresh]], y[order[fresh]]
+        return pa.RecordBatch.from_arrays([pa.array(place[x]), pa.array(np.minimum(ids[x], ids[y])), pa.array(np.maximum(ids[x], ids[y]))],
+                                          names=["place", "a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
-            linked = []
-            for a, x, y in zip(batch.column("a").to_pylist(), batch.column("text_a"), batch.column("text_b")):
-                if last != a or known is None:
-                    last, known = a, shingle_hashes(x.as_py())
-                other = shingle_hashes(y.as_py())
-                both = len(np.intersect1d(known, other, assume_unique=True))
-                linked.append(100 * both >= percent * (len(known) + len(other) - both) > 0)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
-                                             names=["a", "b", "linked"])
+            rows = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, rows]) if held else rows
+            place = held.column("place").to_numpy()
+            whole = int(np.searchsorted(place, place[-1]))  # the last place may go on in the next batch
+            if whole:
+                yield pairs(held.slice(0, whole))
+                held = held.slice(whole)
+        if held:
+            yield pairs(held)
+    return compare
+
+
+def _crossing(shared: DataFrame, classes: DataFrame, groups: DataFrame, least: float, likeliest: bool) -> DataFrame:
+    """Promising pairs (``a``, ``b``) of classes that share a band but not a group."""
+    group = groups.select(F.col("node").alias("id"), "component")
+    placed = shared.select("id", "band", "value", "n").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = (placed.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x < y").select("band", "value"))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    blocks = (placed.join(split, ["band", "value"]).join(classes, "id")
+              .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("other", other)
+              .withColumn("within", F.col("part") == F.col("other"))
+              .withColumn("place", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other"))))
+    return (blocks.select("place", "part", "within", "id", "component", "band", "n_shingles", "bands")
+            .repartition("place").sortWithinPartitions("place")
+            .mapInArrow(_compare(least, likeliest), "place long, a long, b long"))
+
+
+def _confirm(percent: int):
+    def confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = {i: shingle_hashes(t.as_py()) for i, t in zip(texts.column("id").to_pylist(), texts.column("text"))}
+        linked = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+        return pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "linked": pa.array(linked, pa.bool_())})
     return confirm
 
 
@@ -111,9 +171,16 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked``, decided on the full shingle sets."""
-    joined = (pairs.select("a", "b").join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
-    return joined.mapInArrow(_confirm(percent), "a long, b long, linked boolean")
+    """The pairs with ``linked``, decided on the full shingle sets.
+
+    Pairs of one ``place`` are decided together, so that a text travels once for all its pairs there.
+    """
+    pairs = pairs.select("place", "a", "b").checkpoint()
+    groups = max(1, pairs.count() // 2000)
+    dealt = pairs.select(F.pmod("place", F.lit(groups)).alias("group"), "a", "b")
+    needed = dealt.select(F.col("group").alias("at"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    return dealt.groupBy("group").cogroup(needed.groupBy("at")).applyInArrow(
+        _confirm(percent), "a long, b long, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -125,38 +192,32 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     kept.  Two documents at 75 % are missed with a probability of about 1 in 100,000, closer
     ones more rarely.
     """
-    least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
+    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
     sketched = sketches(docs).checkpoint()
     usable = sketched.where("n_shingles > 0 and doc_id is not null")
     sets = usable.groupBy("print_a", "print_b").agg(F.min("doc_id").alias("id"))
     classes = usable.withColumnRenamed("doc_id", "id").join(sets, ["id", "print_a", "print_b"]).select(
         "id", "n_shingles", "bands").dropDuplicates(["id"]).checkpoint()
 
-    entries = classes.select("id", F.posexplode("bands").alias("band", "value"))
+    entries = classes.select("id", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value")).repartition("band", "value")
     ends = entries.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high"),
                                                 F.count("*").alias("n")).where("low < high")
     shared = entries.join(ends, ["band", "value"]).checkpoint()
+    sharing = shared.select("id").distinct()
+    classes = classes.join(sharing, "id", "left_semi").checkpoint()
     to_ends = shared.select("id", F.explode(F.array_distinct(F.array("low", "high"))).alias("end")).where("id <> end")
-    first = _estimated(to_ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")),
-                       classes, least).checkpoint()
+    first = _estimated(to_ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")), classes, least)
     nearest = Window.partitionBy("b").orderBy(F.desc("overlap"), "a")
-    best = first.withColumn("rank", F.row_number().over(nearest)).where("rank = 1")
+    best = first.withColumn("rank", F.row_number().over(nearest)).where("rank = 1").withColumn("place", F.xxhash64("a"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-             .join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint())
+             .join(sharing, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
     tested = _confirmed(best, texts, percent).checkpoint()
-    links = tested.where("linked").select("a", "b")
-    groups = connected_components(links)
+    groups = connected_components(tested.where("linked"))
 
-    group = groups.select(F.col("node").alias("id"), "component")
-    placed = shared.select("id", "band", "value", "n").join(group, "id", "left").select(
-        "id", "band", "value", F.coalesce("component", "id").alias("component"))
-    open_buckets = placed.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = placed.join(open_buckets.select("band", "value"), ["band", "value"])
-    left, right = (apart.select("band", "value", F.col("id").alias(s), F.col("component").alias(f"c_{s}")) for s in "ab")
-    rest = left.join(right, ["band", "value"]).where("a < b and c_a <> c_b").select("a", "b")
-    rest = _estimated(rest, classes, least).join(tested, ["a", "b"], "left_anti")
-    more = _confirmed(rest, texts, percent).where("linked").select("a", "b")
-    groups = connected_components(links.unionByName(more))
+    for likeliest in (True, False):
+        rest = _crossing(shared, classes, groups, least, likeliest).join(tested, ["a", "b"], "left_anti")
+        tested = tested.unionByName(_confirmed(rest, texts, percent)).checkpoint()
+        groups = connected_components(tested.where("linked"))
 
     member = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "print_a", "print_b", F.coalesce("component", "id").alias("class_component"))

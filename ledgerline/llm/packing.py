@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import words
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words to a group, and the words that a document counts for besides its own.
-GROUP_WORDS, ROW_WORDS = 4_000_000, 256
+#: Bytes of text to a group, and the bytes that a document counts for besides its text.
+GROUP_BYTES, ROW_BYTES = 24_000_000, 1500
 SEQUENCES = "sequence_id string, n_words long, doc_ids array<long>, first_words array<long>, lengths array<long>, text string"
 
 
@@ -35,13 +35,15 @@ class Sequences:
         self.clusters: list[int] = []
         self._by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
         self._rooms = 0  # bit r is set while a sequence has room r
+        self._shared = [(0, 0)] * (capacity + 1)  # sources and clusters that all sequences with this room hold
         self._capacity = capacity
 
     def _tightest(self, size: int, source: int, cluster: int) -> tuple[int, int] | None:
         rooms = self._rooms >> size
         while rooms:
             room = size + (rooms & -rooms).bit_length() - 1
-            for place, s in enumerate(self._by_room[room]):
+            sources, clusters = self._shared[room]
+            for place, s in enumerate(() if sources & source or clusters & cluster else self._by_room[room]):
                 if not (self.clusters[s] & cluster or self.sources[s] & source):
                     return room, place
             rooms &= rooms - 1
@@ -67,6 +69,8 @@ class Sequences:
         self.sources[s] |= source
         self.clusters[s] |= cluster
         if room > size:
+            sources, clusters = self._shared[room - size] if self._by_room[room - size] else (-1, -1)
+            self._shared[room - size] = sources & self.sources[s], clusters & self.clusters[s]
             self._by_room[room - size].append(s)
             self._rooms |= 1 << (room - size)
 
@@ -120,7 +124,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cluster: str | None =
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", key.alias("cluster"),
                         F.size(words(F.col("text"))).cast("long").alias("n_words"),
                         *(["text"] if with_text else [])).where("n_words > 0")
-    total = sized.agg(F.sum(F.col("n_words") + ROW_WORDS)).first()[0] or 0
-    groups = max(1, -(-total // GROUP_WORDS))
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    groups = max(1, -(-total // GROUP_BYTES))
     group = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)).alias("group")
     return sized.select(group, "*").groupBy("group").applyInPandas(_packed(capacity, with_text), SEQUENCES)
