@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hidden_markov import Counts, Model, batches, expected_counts, log10_likelihoods, random_model
+from ledgerline.llm.ranking import hashed_share
 from ledgerline.llm.shingles import mixed, word_bounds, word_hashes
 
 STATES, FREQUENT, ENDINGS = 8, 2048, 2048
@@ -89,9 +90,13 @@ class Vocabulary:
                         (count + 1) / (self.total[group] + self.types[group] + 1))
 
 
-def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Class totals from stored word counts; what reaches the driver is bounded by the number of classes."""
-    top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n", "class").collect()
+def build_vocabulary(counts: DataFrame, tokens: int) -> Vocabulary:
+    """Class totals from stored word counts; what reaches the driver is bounded by the number of classes.
+
+    A frequent word makes up at least one in 20 * ``FREQUENT`` tokens, which not many words can.
+    """
+    often = (F.col("word") != int(END)) & (F.col("n") * (20 * FREQUENT) >= tokens)
+    top = counts.where(often).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n", "class").collect()
     total, types = np.zeros(CLASSES), np.zeros(CLASSES)
     for group, n, v in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         total[group], types[group] = n, v
@@ -115,13 +120,14 @@ def _expect(model: Model, vocabulary: Vocabulary):
     return expect
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, rounds: int = 1, sample: int = 1000, warm_up: int = 12) -> Model:
-    """Baum-Welch: ``warm_up`` rounds on ``sample`` texts find the states, ``rounds`` over all texts set them.
+def train(training: DataFrame, texts: int, vocabulary: Vocabulary, rounds: int = 1, sample: int = 1000, warm_up: int = 12) -> Model:
+    """Baum-Welch over ``texts`` training texts: ``warm_up`` rounds on ``sample`` texts find the states, ``rounds`` over all texts set them.
 
     The sample only chooses the starting point; the counts behind the final model cover the
     whole training set.
     """
-    few = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text").collect()
+    by_hash = F.xxhash64("doc_id")
+    few = training.where(hashed_share(by_hash, sample, texts)).orderBy(by_hash, "doc_id").limit(sample).select("text").collect()
     sequences = [vocabulary.classes(row[0])[1] for row in few]
     model = random_model(STATES, CLASSES)
     for _ in range(warm_up if sequences else 0):
@@ -186,8 +192,9 @@ def score_texts(docs: DataFrame, block_tokens: int = 4_000_000) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     counts = word_counts(training).checkpoint()
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = build_vocabulary(counts)
-    model = train(training, vocabulary)
+    vocabulary = build_vocabulary(counts, tokens)
+    texts = (counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0]) or 0
+    model = train(training, texts, vocabulary)
     blocks = max(1, -(-tokens // block_tokens))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
     words = (dealt.select("block", "text").mapInArrow(_block_words, "block long, word long")

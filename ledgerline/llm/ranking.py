@@ -26,6 +26,14 @@ def unit(key: Column) -> Column:
     return key.cast("double") / F.lit(2.0**64) + F.lit(0.5)
 
 
+def hashed_share(key: Column, wanted: int, rows: int) -> Column:
+    """Whether a row is among about twice ``wanted`` of ``rows`` rows, chosen by a 64-bit hash.
+
+    Filtering by it before an ordered limit keeps what each task hands on small.
+    """
+    return unit(key) <= F.lit(min(1.0, (2 * wanted + 20) / max(1, rows)))
+
+
 def running_total(df: DataFrame, value: Column, groups: list[str], position: Column, order: list[Column],
                   ranges: int, name: str) -> DataFrame:
     """``df`` with ``name``: the sum of ``value`` over the earlier rows of the same group.

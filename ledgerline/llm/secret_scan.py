@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerline.llm.automata import Automaton, infer, log_likelihood
+from ledgerline.llm.ranking import hashed_share
 
 KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -77,9 +78,10 @@ def learn_formats(scanned: DataFrame, sample: int = 600) -> tuple[list[Automaton
     other = scanned.select(F.explode("scan.tokens").alias("s")).select(
         F.lit("-").alias("kind"), F.regexp_extract("s", r"^\d+:(.*)$", 1).alias("value"))
     values = labelled.unionByName(other).distinct().withColumn("h", F.xxhash64("value")).checkpoint()
+    number = dict(values.groupBy("kind").count().collect())
     learned = {}
     for kind in "012-":
-        rows = values.where(F.col("kind") == kind).orderBy("h", "value").limit(sample).select("value").collect()
+        rows = values.where((F.col("kind") == kind) & hashed_share(F.col("h"), sample, number.get(kind, 0))).orderBy("h", "value").limit(sample).select("value").collect()
         learned[kind] = infer([r[0].translate(_SYMBOLS) for r in rows]) if rows else None
     return [learned[k] for k in "012" if learned[k]], learned["-"]
 
