@@ -1,34 +1,11 @@
-"""Join helpers: size-checked broadcasts of dimension tables."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (sites, coupon catalogue, month-end rates, cursors) are
-# broadcast only after proving they hold at most this many rows.
-DIMENSION_ROW_LIMIT = 2_000_000
-
-
-# Outcome of each size check, by session and plan, so a dimension read again
-# in the same session is not counted again.
-_CHECKED: dict[tuple[str, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is exceeded.  Beyond the bound the plan is left to the optimizer and
-    AQE, which pick a shuffled join from runtime sizes.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
-
 
 def with_zone(df: DataFrame, zones: DataFrame, entity: str = "entity", tz: str = "tz") -> DataFrame:
     """Attach each row's site time zone (``tz``) by its entity."""
-    z = bounded_broadcast(zones.select(F.col("entity").alias(entity), F.col("timezone").alias(tz)))
-    return df.join(z, entity, "left")
+    return df.join(zones.select(F.col("entity").alias(entity), F.col("timezone").alias(tz)), entity, "left")

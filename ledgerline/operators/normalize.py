@@ -17,7 +17,7 @@ from ledgerline.functions.casts import to_flag, to_whole_int
 from ledgerline.functions.pricing import sum_field
 from ledgerline.functions.time import epoch_seconds, epoch_to_local
 from ledgerline.operators.evolve import conform, unknown_columns
-from ledgerline.operators.joins import bounded_broadcast, with_zone
+from ledgerline.operators.joins import with_zone
 
 
 
@@ -115,7 +115,7 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 def raw_applied_coupons(localized: DataFrame, catalog: DataFrame) -> DataFrame:
     """Applied coupons per version, enriched with the same site's catalogue entry (left join)."""
-    cat = bounded_broadcast(catalog_entries(catalog).select(
+    cat = (catalog_entries(catalog).select(
         F.col("entity").alias("_c_entity"), F.col("id").alias("_c_id"),
         F.col("name").alias("coupon_name"), "discount_type", "discount_percentage", "discount_amount",
         "apply_on", "status", "duration_type", F.to_json("plan_ids").alias("plan_ids"),

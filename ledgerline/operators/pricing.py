@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import pricing as P
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.normalize import catalog_entries
 
 VERSION_KEY = ["entity", "id", "resource_version"]
@@ -36,7 +35,7 @@ PRICED_HISTORY_COLUMNS = ["entity", "id", "resource_version", "customer_id", "st
 def price_versions(localized: DataFrame, catalog: DataFrame) -> DataFrame:
     """Price every distinct version of localized subscription rows (copies allowed in the input)."""
     entries = catalog_entries(catalog)
-    active = bounded_broadcast(entries.where(F.col("status") == "active")
+    active = (entries.where(F.col("status") == "active")
                                .select(F.col("entity").alias("_a_entity"), F.col("id").alias("_a_id")))
     rows = localized.select(*VERSION_KEY, *CARRIED, "landed_at",
                             P.distinct_line_amount("addons").alias("total_addon_value"),
@@ -49,7 +48,7 @@ def price_versions(localized: DataFrame, catalog: DataFrame) -> DataFrame:
                      F.min(F.when(F.col("_a_id").isNotNull(), F.col("_applied"))).alias("coupon_id")))
     versions = versions.select(*VERSION_KEY, "_v.*", "coupon_id")
 
-    terms = bounded_broadcast(entries.select(
+    terms = (entries.select(
         F.col("entity").alias("_t_entity"), F.col("id").alias("_t_id"), "discount_type", "apply_on",
         "discount_percentage", "discount_amount"))
     priced = versions.join(terms, (F.col("entity") == F.col("_t_entity")) & (F.col("coupon_id") == F.col("_t_id")),

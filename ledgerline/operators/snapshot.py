@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.pricing import CHURN_STATUSES, LIVE_STATUSES, REVENUE_STATUSES
 from ledgerline.functions.time import month_ordinal, ordinal_start, ordinal_to_month
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.versions import newest_per_key
 from ledgerline.session import shared_dir
 
@@ -73,6 +72,10 @@ def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last
             .drop("_upd_ord", "_from_ord", "_to_ord"))
 
 
+#: Parts over which one customer's subscriptions are joined.
+CUSTOMER_PARTS = 16
+
+
 def customer_as_of(customers: DataFrame, first_ord: int, last_ord: int) -> DataFrame:
     """Each customer's newest version known at every month end: company and deleted flag as stored."""
     c = customers.select("entity", "id", "company", "deleted", "updated_at", "updated_epoch", "resource_version")
@@ -100,14 +103,17 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     shared_dir(kept.sparkSession)
     kept = kept.checkpoint(eager=True)
 
-    # Customer-level flags: aggregated per (month, site, customer) with map-side
-    # combine, then joined back (AQE splits a hot customer's partition).
+    # What is known of a customer is one row per month: flags over its subscriptions, combined
+    # map-side, and its newest version.  Each such row goes to every part of the customer's
+    # subscriptions, so that a reseller's are dealt over many tasks.
     group = ["month_ord", "entity", "customer_id"]
     flags = kept.groupBy(*group).agg(
         F.max(F.col("status").isin(CHURN_STATUSES)).alias("_any_churn"),
         F.max(F.col("status").isin(LIVE_STATUSES)).alias("_any_live"),
         F.min("started_at").alias("_first_start"))
-    kept = kept.join(flags, group, "left")
+    known = customer_as_of(customers, first_ord, last_ord).drop("updated_at")
+    flags = flags.join(known, group, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
+    kept = kept.withColumn("_part", F.pmod(F.hash("id"), F.lit(CUSTOMER_PARTS))).join(flags, [*group, "_part"], "left")
     kept = kept.withColumns({
         "customer_churn": F.coalesce(F.col("_any_churn") & ~F.col("_any_live"), F.lit(False)),
         "customer_new": F.coalesce((F.col("_first_start") >= start) & (F.col("_first_start") < end), F.lit(False)),
@@ -115,9 +121,7 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     })
     live = kept.where(F.col("deleted") == F.lit(False))
 
-    cust = customer_as_of(customers, first_ord, last_ord).drop("updated_at")
-    live = live.join(cust, ["month_ord", "entity", "customer_id"], "left")
-    rates = bounded_broadcast(month_rates.select("month_ord", "currency_code", "rate"))
+    rates = month_rates.select("month_ord", "currency_code", "rate")
     live = live.join(rates, ["month_ord", "currency_code"], "left")
 
     rate = F.col("rate")

@@ -12,29 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas as S
 from ledgerline.operators import normalize as N
+from ledgerline.operators.evolve import conform
 from ledgerline.session import new_run_dir
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import append_raw, read_back, run_together, write_and_read
+from ledgerline.sources.sinks import BATCH_COLUMN, append_raw, new_batch_id, read_back, run_together, write_and_read
+from ledgerline.sources.warehouse import list_subfolders
 
 
 def landed_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed subscription versions, read with the declared landing schema."""
-    return spark.read.schema(S.subscription_schema()).parquet(tables.table_path(base_dir, "subscription_feed"))
+    """Landed subscription versions: declared fields in their declared types, others as text."""
+    return conform(tables.subscription_feed(spark, base_dir), S.subscription_schema())
 
 
 def landed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.schema(S.customer_schema()).parquet(tables.table_path(base_dir, "customer_feed"))
-
+    return conform(tables.customer_feed(spark, base_dir), S.customer_schema())
 
 
 def localized_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed subscriptions typed for raw history, nested fields attached, spread for per-row work."""
-    return N.localize_subscriptions(tables.spread(landed_subscriptions(spark, base_dir)),
+    """Landed subscriptions typed for raw history, nested fields attached."""
+    return N.localize_subscriptions(landed_subscriptions(spark, base_dir),
                                     tables.site_zones(spark, base_dir))
 
 
 def localized_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.localize_customers(tables.spread(landed_customers(spark, base_dir)), tables.site_zones(spark, base_dir))
+    return N.localize_customers(landed_customers(spark, base_dir), tables.site_zones(spark, base_dir))
+
+
+def empty_raw_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """Every raw table without rows, for its columns."""
+    def rows(schema) -> DataFrame:
+        return spark.createDataFrame([], schema)
+
+    zones = rows("entity string, timezone string")
+    return {**N.subscription_tables(N.localize_subscriptions(rows(S.subscription_schema()), zones), rows(S.COUPON_DDL)),
+            **N.customer_tables(N.localize_customers(rows(S.customer_schema()), zones))}
+
+
+def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A raw table without its batch column; a table that never got a row is empty."""
+    path = f"{raw_dir}/{name}"
+    if name in (empty := empty_raw_tables(spark)) and not list_subfolders(spark, path):
+        return empty[name]
+    return read_back(spark, path).drop(BATCH_COLUMN)
 
 
 RAW_SUB_COLUMNS = [c for c, _ in S.RAW_SUBSCRIPTION_COLUMNS]
@@ -47,7 +66,8 @@ def _append_and_read(spark, df: DataFrame, path: str) -> DataFrame:
 
 def _append_all(frames: dict[str, DataFrame], raw_dir: str) -> dict[str, str]:
     paths = {name: f"{raw_dir}/{name}" for name in frames}
-    run_together([lambda df=df, path=paths[name]: append_raw(df, path) for name, df in frames.items()])
+    batch = new_batch_id()
+    run_together([lambda df=df, path=paths[name]: append_raw(df, path, batch=batch) for name, df in frames.items()])
     return paths
 
 

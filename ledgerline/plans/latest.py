@@ -209,12 +209,12 @@ def rebuild_latest(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFram
             out[name] = spark.table(wh.table(target))
         return out
 
-    stored = write_latest({name: latest_parents(read_back(spark, f"{raw_dir}/{name}"))
+    stored = write_latest({name: latest_parents(H.read_raw(spark, raw_dir, name))
                            for name in PARENT_TABLES if name in found})
     children = {}
     for name in [t for t in CHILD_TABLES if t in found]:
         parent_table, parent_col, single = CHILD_TABLES[name]
-        children[name] = latest_children(read_back(spark, f"{raw_dir}/{name}"), stored[parent_table], parent_col,
+        children[name] = latest_children(H.read_raw(spark, raw_dir, name), stored[parent_table], parent_col,
                                          single)
     if RATE_TABLE in found:
         children[RATE_TABLE] = R.latest_rates(read_back(spark, f"{raw_dir}/{RATE_TABLE}"))
@@ -224,11 +224,13 @@ def rebuild_latest(spark: SparkSession, raw_dir: str, wh: Warehouse) -> DataFram
 
 
 def latest_tables(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Normalise all landed input into a raw zone, then rebuild every latest table from it."""
+    """Rebuild every latest table from the warehouse's raw history; a warehouse without any gets all landed input first."""
     from ledgerline.sources.sinks import append_raw
 
     wh = warehouse or Warehouse.fresh(spark, "latest-tables")
     raw_dir = wh.raw_dir()
+    if list_subfolders(spark, raw_dir):
+        return rebuild_latest(spark, raw_dir, wh)
     H.write_subscription_tables(spark, H.localized_subscriptions(spark, base_dir),
                                 tables.coupon_catalog(spark, base_dir), raw_dir)
     H.write_customer_tables(spark, H.localized_customers(spark, base_dir), raw_dir)
@@ -247,14 +249,13 @@ def latest_in_eur(spark: SparkSession, base_dir: str) -> DataFrame:
     The newest live version is chosen first and only those versions are
     priced, so the cost follows the number of subscriptions, not of versions.
     """
-    from ledgerline.operators.joins import bounded_broadcast
     from ledgerline.operators.pricing import price_versions
 
     loc = H.localized_subscriptions(spark, base_dir)
     newest = newest_per_key(loc, PARENT_KEY, ORDER, deleted="deleted")
     priced = price_versions(newest, tables.coupon_catalog(spark, base_dir))
     quotes = R.latest_rates(R.unpivot_rates(tables.rate_feed(spark, base_dir)))
-    per_unit = bounded_broadcast(quotes.select(
+    per_unit = (quotes.select(
         "currency_code", F.try_divide(F.lit(1.0), F.col("rate")).alias("_latest_rate")))
     j = priced.join(per_unit, "currency_code", "left")
     rate = F.when(F.col("currency_code") == R.BASE_CURRENCY, F.lit(1.0)).otherwise(F.col("_latest_rate"))

@@ -9,6 +9,7 @@ individually; other months stay untouched.
 
 from __future__ import annotations
 
+from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from ledgerline.operators.normalize import localize_customers, localize_subscrip
 from ledgerline.operators.pricing import price_versions
 from ledgerline.plans.history import landed_customers, landed_subscriptions
 from ledgerline.sources import tables
-from ledgerline.sources.sinks import read_months, replace_months
+from ledgerline.session import shared_dir
+from ledgerline.sources.sinks import read_months, replace_months, stored_months
 from ledgerline.sources.warehouse import Warehouse
 
 DEFAULT_FIRST_MONTH = "2020-01"
@@ -42,7 +44,6 @@ def priced_until(spark: SparkSession, base_dir: str, last_ord: int | None = None
     feed = landed_subscriptions(spark, base_dir)
     if last_ord is not None:
         feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
-    feed = tables.spread(feed)
     zones = tables.site_zones(spark, base_dir)
     return price_versions(localize_subscriptions(feed, zones), tables.coupon_catalog(spark, base_dir))
 
@@ -51,7 +52,7 @@ def customers_until(spark: SparkSession, base_dir: str, last_ord: int | None = N
     feed = landed_customers(spark, base_dir)
     if last_ord is not None:
         feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
-    return localize_customers(tables.spread(feed), tables.site_zones(spark, base_dir))
+    return localize_customers(feed, tables.site_zones(spark, base_dir))
 
 
 def rate_series_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,12 +116,20 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, first_month: str = DEF
 
 def _write_comparisons(spark: SparkSession, wh: Warehouse, base_dir: str, first_month: str,
                        last_month: str) -> DataFrame:
-    before = ordinal_text(month_text_ordinal(first_month) - 1)
-    write_snapshots(spark, wh, before, last_month, base_dir)
-    months = _months(first_month, last_month)
-    current = read_months(spark, wh.table("monthly_snapshot"), months)
-    previous = read_months(spark, wh.table("monthly_snapshot"), [before] + months[:-1])
-    processed = SN.compare(current, previous)
+    """Compare stored snapshots month by month; only months not stored yet are computed, and the range's are stored."""
+    table, months = wh.table("monthly_snapshot"), _months(first_month, last_month)
+    needed = [ordinal_text(month_text_ordinal(first_month) - 1), *months]
+    stored = stored_months(spark, table)
+    missing = [m for m in needed if m not in stored]
+    parts = [read_months(spark, table, set(needed) & stored).select(*SN.SNAPSHOT_COLUMNS)] if len(missing) < len(needed) else []
+    if missing:
+        shared_dir(spark)
+        fresh = snapshot_frame(spark, base_dir, missing[0], missing[-1]).where(F.col("month").isin(missing)).checkpoint()
+        parts.append(fresh.select(*SN.SNAPSHOT_COLUMNS))
+        if new := [m for m in missing if m in months]:
+            replace_months(spark, fresh, table, wh.path("monthly_snapshot"), new)
+    snaps = reduce(DataFrame.unionByName, parts)
+    processed = SN.compare(snaps.where(F.col("month").isin(months)), snaps.where(F.col("month").isin(needed[:-1])))
     replace_months(spark, processed, wh.table("monthly_processed"), wh.path("monthly_processed"), months)
     return read_months(spark, wh.table("monthly_processed"), months).select(*SN.COMPARISON_COLUMNS)
 

@@ -535,7 +535,7 @@ FROM ({_months(FIRST, LAST)}) mo LEFT JOIN c ON c.month = mo.month GROUP BY mo.m
 
 MRR_MOVEMENTS_MONTH = f"""
 WITH s AS (SELECT * FROM ({_snapshot_rows(_previous(FIRST), LAST)})
-           WHERE status IN ('active', 'non_renewing') AND rate IS NOT NULL),
+           WHERE status IN ('active', 'non_renewing') ),
 rates AS ({_month_end_rates(FIRST, LAST)}),
 now AS (SELECT month, entity, id, ARR_EUR AS a_now FROM s WHERE month >= '{FIRST}'),
 prev AS (
@@ -546,21 +546,23 @@ prev AS (
    AND r.currency_code = s.currency_code
   WHERE s.month < '{LAST}'),
 j AS (SELECT coalesce(n.month, p.month) AS month, coalesce(n.entity, p.entity) AS entity, n.a_now, p.a_prev,
-             p.a_prev_now
+             p.a_prev_now, n.id IS NOT NULL AS is_now, p.id IS NOT NULL AS was
       FROM now n FULL OUTER JOIN prev p ON p.month = n.month AND p.entity = n.entity AND p.id = n.id)
 SELECT mo.month, e.entity,
   coalesce(sum(j.a_prev), 0.0) AS arr_prev,
   coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL THEN j.a_prev_now - j.a_prev END), 0.0)
     AS fx_effect,
-  coalesce(sum(CASE WHEN j.a_prev IS NULL THEN j.a_now END), 0.0) AS new_arr,
+  coalesce(sum(CASE WHEN NOT j.was THEN j.a_now END), 0.0) AS new_arr,
   coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL AND j.a_now - j.a_prev_now > 0
                     THEN j.a_now - j.a_prev_now END), 0.0) AS expansion,
   coalesce(sum(CASE WHEN j.a_now IS NOT NULL AND j.a_prev IS NOT NULL AND j.a_now - j.a_prev_now < 0
                     THEN j.a_now - j.a_prev_now END), 0.0) AS contraction,
-  coalesce(sum(CASE WHEN j.a_now IS NULL THEN -j.a_prev END), 0.0) AS churned_arr,
+  coalesce(sum(CASE WHEN NOT j.is_now THEN -j.a_prev END), 0.0) AS churned_arr,
+  coalesce(sum(CASE WHEN j.was AND j.is_now AND (j.a_now IS NULL OR j.a_prev IS NULL)
+                    THEN coalesce(j.a_now, -j.a_prev) END), 0.0) AS unpriced_arr,
   coalesce(sum(j.a_now), 0.0) AS arr_now,
-  count(CASE WHEN j.a_prev IS NULL AND j.a_now IS NOT NULL THEN 1 END) AS new_subscriptions,
-  count(CASE WHEN j.a_now IS NULL AND j.a_prev IS NOT NULL THEN 1 END) AS churned_subscriptions
+  count(CASE WHEN NOT j.was THEN 1 END) AS new_subscriptions,
+  count(CASE WHEN NOT j.is_now THEN 1 END) AS churned_subscriptions
 FROM ({_months(FIRST, LAST)}) mo CROSS JOIN (SELECT DISTINCT entity FROM site_zones) e
 LEFT JOIN j ON j.month = mo.month AND j.entity = e.entity
 GROUP BY mo.month, e.entity"""
@@ -707,7 +709,7 @@ LATEST_TABLES = "\nUNION ALL\n".join(
 PUBLISH_TABLES = "\nUNION ALL\n".join(
     [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, 0 AS partition_count"
      for name, sql in _LATEST_TABLE_SQL.items()]
-    + [f"SELECT 'monthly_snapshot', (SELECT count(*) FROM ({_snapshot(_previous(FIRST), LAST)})), 37",
+    + [f"SELECT 'monthly_snapshot', (SELECT count(*) FROM ({_snapshot(FIRST, LAST)})), 36",
        f"SELECT 'monthly_processed', (SELECT count(*) FROM ({COMPARISON_BACKFILL})), 36"])
 
 LATE_ARRIVALS = f"""

@@ -227,25 +227,24 @@ MOVEMENT_COLUMNS = ["month", "entity", "arr_prev", "fx_effect", "new_arr", "expa
 def arr_movements(snaps: DataFrame, month_rates: DataFrame, grid: DataFrame) -> DataFrame:
     """Monthly ARR waterfall in EUR cents per (month, entity) from snapshots of consecutive months.
 
-    A subscription counts in a month when it is revenue-bearing and has a
-    rate.  Previous ARR is valued at last month's rate; the currency effect
+    A subscription counts in a month when it is revenue-bearing.  Previous ARR is valued at last month's rate; the currency effect
     revalues it at this month's rate of its currency; then continuing
     subscriptions split into expansion and contraction, subscriptions only
-    present now are new and those only present last month are churned, so
-    ``arr_prev + fx_effect + new_arr + expansion + contraction + churned_arr
-    = arr_now``.  Both sides are keyed by subscription (a full outer join),
+    present now are new and those only present last month are churned.  ARR that
+    comes or goes because a currency has no rate in one of the months is
+    ``unpriced_arr``, so ``arr_prev + fx_effect + new_arr + expansion + contraction
+    + churned_arr + unpriced_arr = arr_now``.  Both sides are keyed by subscription (a full outer join),
     so no customer concentrates in one task.
     """
     from ledgerline.operators.snapshot import month_of_text
 
-    priced = _revenue(snaps).where(F.col("rate").isNotNull())
-    now = priced.select(month_of_text("month").alias("month_ord"), "entity", "id",
+    counted = _revenue(snaps)
+    now = counted.select(F.lit(True).alias("_is_now"), month_of_text("month").alias("month_ord"), "entity", "id",
                         F.col("ARR_EUR").alias("_now"))
-    prev = priced.select((month_of_text("month") + 1).alias("month_ord"), "entity", "id",
+    prev = counted.select(F.lit(True).alias("_was"), (month_of_text("month") + 1).alias("month_ord"), "entity", "id",
                          F.col("currency_code").alias("_prev_ccy"), F.col("total_arr").alias("_prev_arr"),
                          F.col("ARR_EUR").alias("_prev"))
-    rates = F.broadcast(month_rates.select("month_ord", F.col("currency_code").alias("_prev_ccy"),
-                                           F.col("rate").alias("_rate_now")))
+    rates = month_rates.select("month_ord", F.col("currency_code").alias("_prev_ccy"), F.col("rate").alias("_rate_now"))
     prev = prev.join(rates, ["month_ord", "_prev_ccy"], "left")
     prev = prev.withColumn("_prev_at_now", F.coalesce(F.col("_prev_arr") * F.col("_rate_now"), F.col("_prev")))
     j = now.join(prev, ["month_ord", "entity", "id"], "full_outer")
@@ -254,14 +253,15 @@ def arr_movements(snaps: DataFrame, month_rates: DataFrame, grid: DataFrame) ->
     agg = j.groupBy("month_ord", "entity").agg(
         F.sum("_prev").alias("arr_prev"),
         F.sum(F.when(both, F.col("_prev_at_now") - F.col("_prev"))).alias("fx_effect"),
-        F.sum(F.when(F.col("_prev").isNull(), F.col("_now"))).alias("new_arr"),
+        F.sum(F.when(F.col("_was").isNull(), F.col("_now"))).alias("new_arr"),
         F.sum(F.when(both & (delta > 0), delta)).alias("expansion"),
         F.sum(F.when(both & (delta < 0), delta)).alias("contraction"),
-        F.sum(F.when(F.col("_now").isNull(), -F.col("_prev"))).alias("churned_arr"),
+        F.sum(F.when(F.col("_is_now").isNull(), -F.col("_prev"))).alias("churned_arr"),
+        F.sum(F.when(F.col("_was") & F.col("_is_now") & ~both, F.coalesce("_now", -F.col("_prev")))).alias("unpriced_arr"),
         F.sum("_now").alias("arr_now"),
-        F.count(F.when(F.col("_prev").isNull(), F.lit(1))).alias("new_subscriptions"),
-        F.count(F.when(F.col("_now").isNull(), F.lit(1))).alias("churned_subscriptions"))
-    sums = ["arr_prev", "fx_effect", "new_arr", "expansion", "contraction", "churned_arr", "arr_now"]
+        F.count(F.when(F.col("_was").isNull(), F.lit(1))).alias("new_subscriptions"),
+        F.count(F.when(F.col("_is_now").isNull(), F.lit(1))).alias("churned_subscriptions"))
+    sums = ["arr_prev", "fx_effect", "new_arr", "expansion", "contraction", "churned_arr", "unpriced_arr", "arr_now"]
     out = (grid.join(agg, ["month_ord", "entity"], "left")
            .fillna(0.0, subset=sums).fillna(0, subset=["new_subscriptions", "churned_subscriptions"]))
     return out.select("month", "entity", *sums, F.col("new_subscriptions").cast("bigint"),

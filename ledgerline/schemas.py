@@ -58,6 +58,10 @@ CUSTOMER_DDL = ", ".join([
     "landed_at timestamp",
 ])
 
+COUPON_DDL = ("id string, entity string, name string, discount_type string, discount_percentage double, "
+              "discount_amount bigint, apply_on string, status string, duration_type string, plan_ids array<string>, "
+              "created_at bigint, updated_at bigint, valid_till bigint")
+
 RATE_PAYLOAD_DDL = "date string, base string, rates map<string,double>, fetched_at timestamp"
 
 INVOICE_PAGE_DDL = ("page_id bigint, entity string, resource string, fetched_at timestamp, "
@@ -68,9 +72,8 @@ INVOICE_PAGE_DDL = ("page_id bigint, entity string, resource string, fetched_at
 INVOICE_FIELDS = ["id", "customer_id", "subscription_id", "recurring", "status", "date", "due_date",
                   "updated_at", "total", "amount_paid", "amount_due", "currency_code", "deleted",
                   "object", "resource_version"]
-INVOICE_PAGE_JSON = ("struct<list:array<struct<invoice:struct<"
-                     + ",".join(f"{f}:string" for f in INVOICE_FIELDS)
-                     + ",line_items:array<string>>>>,next_offset:string,_corrupt_record:string>")
+INVOICE_ELEMENT_JSON = ("struct<invoice:struct<" + ",".join(f"{f}:string" for f in INVOICE_FIELDS)
+                        + ",line_items:array<string>>>")
 
 # Epoch columns that become local wall-clock time in raw history.
 SUBSCRIPTION_EPOCHS = ["current_term_start", "current_term_end", "next_billing_at", "created_at",

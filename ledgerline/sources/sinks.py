@@ -9,13 +9,16 @@ emptied too (dynamic partition overwrite alone would leave it in place).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.warehouse import path_exists
+
 
 def run_together(writes: Sequence[Callable[[], object]], max_parallel: int = 4) -> list:
     """Run independent Spark writes as concurrent jobs; returns their results in order.
@@ -31,8 +34,20 @@ def run_together(writes: Sequence[Callable[[], object]], max_parallel: int = 4)
         return [f.result() for f in futures]
 
 
-def append_raw(df: DataFrame, path: str, partition_by: Sequence[str] = ("entity",)) -> None:
-    """Append rows to a raw history table."""
+#: Partition of raw history that holds one run's rows; readers drop it.
+BATCH_COLUMN = "batch_id"
+
+
+def new_batch_id() -> int:
+    """A new id for a batch run: negative, since streams count theirs up from 0."""
+    return -time.time_ns()
+
+
+def append_raw(df: DataFrame, path: str, partition_by: Sequence[str] = ("entity",), batch: int | None = None) -> None:
+    """Append rows to a raw history table, under a batch of their own if it is partitioned."""
+    if partition_by:
+        df = df.withColumn(BATCH_COLUMN, F.lit(batch or new_batch_id()).cast("bigint"))
+        partition_by = (BATCH_COLUMN, *partition_by)
     writer = df.write.mode("append").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,53 +92,44 @@ def _quote(name: str) -> str:
 
 def ensure_month_table(spark: SparkSession, table: str, path: str, df: DataFrame,
                        partition_col: str = "month") -> None:
-    """Register a Parquet table partitioned by ``partition_col`` at ``path`` if it is not registered yet."""
+    """Register a Parquet table partitioned by ``partition_col`` at ``path``, with the months stored there."""
     if spark.catalog.tableExists(table):
         return
     data_cols = [f for f in df.schema.fields if f.name != partition_col]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}, `{partition_col}` string) "
               f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+
+
+def stored_months(spark: SparkSession, table: str) -> set[str]:
+    """Months that have a partition in the table; none if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return set()
+    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
 
 
 def replace_months(spark: SparkSession, df: DataFrame, table: str, path: str, months: Iterable[str],
                    partition_col: str = "month") -> None:
-    """Replace the listed month partitions of ``table`` with the rows of ``df``.
+    """Replace the listed month partitions of ``table`` with the rows of ``df``; others stay as they are.
 
-    A single month is written with one static-partition overwrite.  For a
-    range, months present in ``df`` are written with one dynamic partition
-    overwrite and listed months without rows are emptied with a static
-    overwrite.  Other months are left untouched.
+    One dynamic overwrite writes the months that have rows and notes which they
+    were.  Listed months that are stored but got none are emptied.
     """
     months = sorted(set(months))
     ensure_month_table(spark, table, path, df, partition_col)
+    before = stored_months(spark, table)
     data_cols = [c for c in spark.table(table).columns if c != partition_col]
-    if len(months) == 1:
-        # One static-partition overwrite replaces the month, and empties it when there are no rows.
-        view = f"_month_rows_{abs(hash((table, months[0])))}"
-        df.where(F.col(partition_col) == months[0]).select(*data_cols).createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = '{months[0]}') "
-                  f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
-        spark.catalog.dropTempView(view)
-        spark.sql(f"REFRESH TABLE {_quote(table)}")
-        return
-    ordered = df.select(*data_cols, partition_col).where(F.col(partition_col).isin(months))
-    ordered = ordered.persist()
-    try:
-        counts = {r[0]: r[1] for r in ordered.groupBy(partition_col).count().collect()}
-        if counts:
-            (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .insertInto(table, overwrite=True))
-        empty = [m for m in months if m not in counts]
-        if empty:
-            view = f"_no_rows_{abs(hash(table))}"
-            spark.createDataFrame([], ordered.select(*data_cols).schema).createOrReplaceTempView(view)
-            for month in empty:
-                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = '{month}') "
-                          f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
-            spark.catalog.dropTempView(view)
-    finally:
-        ordered.unpersist()
+    types = dict(spark.table(table).dtypes)
+    written = Observation()
+    rows = df.where(F.col(partition_col).isin(months)).select(*data_cols, partition_col)
+    (rows.observe(written, F.collect_set(partition_col).alias("months"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+    for month in sorted((set(months) & before) - set(written.get["months"])):
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = '{month}') "
+                  f"SELECT {', '.join(f'CAST(NULL AS {types[c]}) AS `{c}`' for c in data_cols)} WHERE false")
     spark.sql(f"REFRESH TABLE {_quote(table)}")
 
 

@@ -14,19 +14,6 @@ INPUT_TABLES = ["subscription_feed", "customer_feed", "invoice_pages", "coupon_c
                 "rate_overrides", "sync_cursors", "site_zones"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    Inputs stored as a few large files with one row group each are read by a
-    handful of tasks; the per-row work that follows (time-zone conversion,
-    explode, pricing) then runs on those tasks only.  With many input splits,
-    as on a cluster, this returns ``df`` unchanged.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -58,7 +58,7 @@ def test_arr_movements_add_up_and_chain(spark, base):
     rows = reports.mrr_movements_month(spark, base, FIRST, LAST).collect()
     by_key = {(r["month"], r["entity"]): r for r in rows}
     for r in rows:
-        parts = r["arr_prev"] + r["fx_effect"] + r["new_arr"] + r["expansion"] + r["contraction"] + r["churned_arr"]
+        parts = r["arr_prev"] + r["fx_effect"] + r["new_arr"] + r["expansion"] + r["contraction"] + r["churned_arr"] + r["unpriced_arr"]
         assert parts == pytest.approx(r["arr_now"], rel=1e-9, abs=1e-6)
         year, month = (int(x) for x in r["month"].split("-"))
         prev_key = (monthly.previous_month_of(year, month), r["entity"])

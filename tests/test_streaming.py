@@ -45,13 +45,13 @@ def test_raw_history_is_exactly_once_across_runs(spark):
                                         max_files_per_trigger=1)
             # A restart with nothing new must not add rows.
             streaming.ingest_raw_stream(*args, catalog=catalog if kind == "subscriptions" else None)
-    streamed = streaming.read_raw_history(spark, f"{wh.raw_dir()}/subscriptions")
+    streamed = history.read_raw(spark, wh.raw_dir(), "subscriptions")
     batch = history.normalize_subscriptions(spark, base)
     assert not diff_frames(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
-    streamed_c = streaming.read_raw_history(spark, f"{wh.raw_dir()}/customers")
+    streamed_c = history.read_raw(spark, wh.raw_dir(), "customers")
     batch_c = history.normalize_customers(spark, base)
     assert not diff_frames(spark_rows(streamed_c.select(*batch_c.columns)), spark_rows(batch_c))
-    addons = streaming.read_raw_history(spark, f"{wh.raw_dir()}/addons")
+    addons = history.read_raw(spark, wh.raw_dir(), "addons")
     assert addons.count() == history.raw_addons(spark, base).count()
 
 
