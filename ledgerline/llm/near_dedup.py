@@ -19,6 +19,7 @@ inside a task, in blocks if they are many, and only promising pairs leave it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -151,14 +152,15 @@ def _crossing(shared: DataFrame, classes: DataFrame, groups: DataFrame, least: f
             .mapInArrow(_compare(least, likeliest), "place long, a long, b long"))
 
 
-def _confirm(percent: int):
+def _confirm(percent: int, refuted: bool):
     def confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         sets = {i: shingle_hashes(t.as_py()) for i, t in zip(texts.column("id").to_pylist(), texts.column("text"))}
         linked = []
         for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
             both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
             linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
-        return pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "linked": pa.array(linked, pa.bool_())})
+        told = pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "linked": pa.array(linked, pa.bool_())})
+        return told if refuted else told.filter(told.column("linked"))
     return confirm
 
 
@@ -170,17 +172,18 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(_estimate, "a long, b long, overlap double").where(F.col("overlap") >= least))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked``, decided on the full shingle sets.
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, refuted: bool = True) -> DataFrame:
+    """The pairs with ``linked``, decided on the full shingle sets; refuted ones only if asked for.
 
     Pairs of one ``place`` are decided together, so that a text travels once for all its pairs there.
     """
     pairs = pairs.select("place", "a", "b").checkpoint()
     groups = max(1, pairs.count() // 2000)
     dealt = pairs.select(F.pmod("place", F.lit(groups)).alias("group"), "a", "b")
-    needed = dealt.select(F.col("group").alias("at"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    needed = reduce(DataFrame.union, [dealt.select(F.col("group").alias("at"), F.col(side).alias("id")).distinct() for side in "ab"])
+    needed = needed.distinct().join(texts, "id")
     return dealt.groupBy("group").cogroup(needed.groupBy("at")).applyInArrow(
-        _confirm(percent), "a long, b long, linked boolean")
+        _confirm(percent, refuted), "a long, b long, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -216,7 +219,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     for likeliest in (True, False):
         rest = _crossing(shared, classes, groups, least, likeliest).join(tested, ["a", "b"], "left_anti")
-        tested = tested.unionByName(_confirmed(rest, texts, percent)).checkpoint()
+        tested = tested.unionByName(_confirmed(rest, texts, percent, refuted=likeliest)).checkpoint()
         groups = connected_components(tested.where("linked"))
 
     member = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
