@@ -6,8 +6,8 @@ candidate, plus the worst and the best that each unread component can still be,
 score a lower and an upper bound.  Reading stops once few candidates' upper bounds reach the
 k-th best lower bound; only their scores are then completed.
 
-Both tables are cut into blocks and every block of queries meets every block of candidates
-in a task of its own, so memory stays bounded at any size.  Each meeting returns its k best,
+Both tables are cut into blocks.  Blocks of candidates are dealt to as many parts as there are,
+and every part gets all blocks of queries, one at a time, so memory stays bounded at any size.  Each meeting returns its k best,
 and a window picks the k best of all.
 """
 
@@ -103,11 +103,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     to 2**53.  Rows with a null id or vector take no part, a candidate with the query's own id
     is left out, and vectors of another length than the query's do not match it.
     """
+    parts = max(1, -(-vectors.count() // BLOCK))
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     side = {}
     for name, table in (("c", vectors), ("q", queries)):
         rows = table.select(F.col("id").cast("long"), "vector").where("id is not null and vector is not null")
-        side[name] = rows.mapInArrow(_blocks, _BLOCKS).toDF("width", f"ids_{name}", f"vectors_{name}")
-    found = side["c"].join(side["q"], "width").mapInArrow(_meet(k), "query_id long, id long, score long")
+        blocks = rows.mapInArrow(_blocks, _BLOCKS).toDF("width", f"ids_{name}", f"vectors_{name}")
+        part = every if name == "q" else F.pmod(F.xxhash64("ids_c"), F.lit(parts)).cast("int")
+        # A fixed number of parts keeps Spark from joining these few but costly rows in one task.
+        side[name] = blocks.withColumn("part", part).repartition(parts, "width", "part")
+    found = side["c"].join(side["q"], ["width", "part"]).mapInArrow(_meet(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")
