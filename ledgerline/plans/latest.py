@@ -56,6 +56,11 @@ def latest_parents(raw: DataFrame, history: bool = False) -> DataFrame:
     return newest_per_key(raw, PARENT_KEY, ORDER, deleted="deleted")
 
 
+def chosen_versions(raw: DataFrame) -> DataFrame:
+    """The newest live version of every parent by its key alone, so scans and shuffles carry no other columns."""
+    return latest_parents(raw.select([c for c in raw.columns if c in [*PARENT_KEY, *ORDER, "deleted"]]))
+
+
 def latest_children(raw_child: DataFrame, parents: DataFrame, parent_col: str, one_per_parent: bool) -> DataFrame:
     """Child lines of exactly each parent's chosen version; identical lines once."""
     chosen = parents.select(F.col("entity"), F.col("id").alias(parent_col),
@@ -98,12 +103,12 @@ def _latest_child(spark, base_dir, child: str, warehouse) -> DataFrame:
     parent_table, parent_col, single = CHILD_TABLES[child]
     if parent_table == "subscriptions":
         loc = H.localized_subscriptions(spark, base_dir)
-        parents = latest_parents(N.raw_subscriptions(loc))
+        parents = chosen_versions(N.raw_subscriptions(loc))
         raw_child = (N.raw_applied_coupons(loc, tables.coupon_catalog(spark, base_dir)) if child == "coupons"
                      else N.SUBSCRIPTION_CHILDREN[child](loc))
     else:
         loc = H.localized_customers(spark, base_dir)
-        parents = latest_parents(N.raw_customers(loc))
+        parents = chosen_versions(N.raw_customers(loc))
         raw_child = N.CUSTOMER_CHILDREN[child](loc)
     out = latest_children(raw_child, parents, parent_col, single)
     return _overwrite_and_read(spark, out, wh.path(LATEST_NAMES[child]))

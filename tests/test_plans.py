@@ -51,3 +51,13 @@ def test_cursor_bound_reaches_the_scan(spark):
     plan = _plan(ingest.changed_since(spark, data_dir(SCALE)))
     scan = [line for line in plan.splitlines() if "subscription_feed.parquet" in line][0]
     assert "GreaterThanOrEqual(updated_at," in scan
+
+
+def test_child_tables_choose_parent_versions_on_few_columns(spark):
+    from ledgerline.operators.normalize import raw_subscriptions
+    from ledgerline.plans import history, latest
+
+    plan = _plan(latest.chosen_versions(raw_subscriptions(history.localized_subscriptions(spark, data_dir(SCALE)))))
+    scan = [line for line in plan.splitlines() if "subscription_feed.parquet" in line][0]
+    for unused in ["plan_id", "currency_code", "customer_id", "addons"]:
+        assert unused not in scan.split("ReadSchema:")[1]
