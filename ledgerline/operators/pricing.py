@@ -45,8 +45,9 @@ def price_versions(localized: DataFrame, catalog: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in CARRIED + ["total_addon_value"]])
     versions = (rows.groupBy(*VERSION_KEY)
                 .agg(F.max_by(payload, F.col("landed_at")).alias("_v"),
-                     F.min(F.when(F.col("_a_id").isNotNull(), F.col("_applied"))).alias("coupon_id")))
-    versions = versions.select(*VERSION_KEY, "_v.*", "coupon_id")
+                     F.min(F.when(F.col("_a_id").isNotNull(), F.col("_applied"))).alias("coupon_id"),
+                     F.min("landed_at").alias("first_landed_at")))
+    versions = versions.select(*VERSION_KEY, "_v.*", "coupon_id", "first_landed_at")
 
     terms = (entries.select(
         F.col("entity").alias("_t_entity"), F.col("id").alias("_t_id"), "discount_type", "apply_on",

@@ -51,18 +51,25 @@ def month_of_text(month: str | Column) -> Column:
 
 
 def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last_ord: int,
-                  order: Sequence[str] = ("updated_epoch", "resource_version")) -> DataFrame:
+                  order: Sequence[str] = ("updated_epoch", "resource_version"), seen: str | None = None) -> DataFrame:
     """Each key's current version at the end of every month of the range.
 
     ``versions`` has one row per version with a local ``updated_at``.  Adds
     ``month_ord``: a version appears for each month whose end it is the
-    newest version with ``updated_at`` before that end.
+    newest version with ``updated_at`` before that end.  ``seen`` names a
+    column with the first month that may know the version, if that depends on
+    more than ``updated_at``.
     """
     keys = list(keys)
     v = versions.where(F.col("updated_at") < ordinal_start(F.lit(last_ord + 1)))
-    v = v.withColumn("_upd_ord", month_ordinal("updated_at"))
+    updated = month_ordinal("updated_at")
+    v = v.withColumn("_upd_ord", F.greatest(updated, F.col(seen)) if seen else updated)
     last_of_month = newest_per_key(v, keys + ["_upd_ord"], order=list(order))
     w = Window.partitionBy(*keys).orderBy("_upd_ord")
+    if seen:  # a version that comes to be known after a newer one never counts
+        newest = F.max(F.struct(*order)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        last_of_month = (last_of_month.withColumn("_newest", newest)
+                         .where(F.col("_newest").isNull() | (F.struct(*order) > F.col("_newest"))).drop("_newest"))
     spans = (last_of_month
              .withColumn("_from_ord", F.greatest(F.col("_upd_ord"), F.lit(first_ord)))
              .withColumn("_to_ord", F.least(F.coalesce(F.lead("_upd_ord").over(w) - 1, F.lit(last_ord)),
@@ -84,6 +91,13 @@ def customer_as_of(customers: DataFrame, first_ord: int, last_ord: int) -> DataF
                         F.col("deleted").alias("customer_deleted"), "updated_at")
 
 
+def in_reporting_month(state: DataFrame) -> DataFrame:
+    """Subscriptions whose current term touches the row's month, and future ones."""
+    start, end = ordinal_start("month_ord"), ordinal_start(F.col("month_ord") + 1)
+    return state.where(((F.col("current_term_start") <= end) & (F.col("current_term_end") >= start))
+                       | (F.col("status") == "future"))
+
+
 def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
              first_ord: int, last_ord: int, extra: Sequence[str] = ()) -> DataFrame:
     """Snapshots of every month in ``[first_ord, last_ord]``, keyed (month, entity, id).
@@ -93,11 +107,10 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     (month_ord, currency_code, rate).  ``extra`` names further version
     columns to keep (such as ``resource_version``).
     """
-    state = monthly_state(priced, ["entity", "id"], first_ord, last_ord)
+    state = monthly_state(priced.drop("first_landed_at"), ["entity", "id"], first_ord, last_ord)
     start = ordinal_start("month_ord")
     end = ordinal_start(F.col("month_ord") + 1)
-    kept = state.where(((F.col("current_term_start") <= end) & (F.col("current_term_end") >= start))
-                       | (F.col("status") == "future"))
+    kept = in_reporting_month(state)
     # The kept rows feed both the customer aggregation and the join back; a
     # reliable checkpoint (in the shared checkpoint folder) computes them once.
     shared_dir(kept.sparkSession)

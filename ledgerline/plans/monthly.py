@@ -9,7 +9,9 @@ individually; other months stay untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +36,27 @@ _ZONE_SLACK_SECONDS = 14 * 3600
 
 
 def _utc_epoch_of_ordinal(ordinal: int) -> int:
-    import datetime as _dt
-
-    return int(_dt.datetime(ordinal // 12, ordinal % 12 + 1, 1, tzinfo=_dt.timezone.utc).timestamp())
+    return int(dt.datetime(ordinal // 12, ordinal % 12 + 1, 1, tzinfo=dt.timezone.utc).timestamp())
 
 
-def priced_until(spark: SparkSession, base_dir: str, last_ord: int | None = None) -> DataFrame:
-    """Priced versions, reading only versions that can matter up to the end of month ``last_ord``."""
-    feed = landed_subscriptions(spark, base_dir)
+def _known(feed: DataFrame, last_ord: int | None, landed_before: dt.datetime | None) -> DataFrame:
+    """Landed rows that can matter up to the end of month ``last_ord``, of those landed before an instant if given."""
     if last_ord is not None:
         feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
+    return feed if landed_before is None else feed.where(F.col("landed_at") < F.lit(landed_before))
+
+
+def priced_until(spark: SparkSession, base_dir: str, last_ord: int | None = None,
+                 landed_before: dt.datetime | None = None) -> DataFrame:
+    """Priced versions, reading only versions that can matter up to the end of month ``last_ord``."""
+    feed = _known(landed_subscriptions(spark, base_dir), last_ord, landed_before)
     zones = tables.site_zones(spark, base_dir)
     return price_versions(localize_subscriptions(feed, zones), tables.coupon_catalog(spark, base_dir))
 
 
-def customers_until(spark: SparkSession, base_dir: str, last_ord: int | None = None) -> DataFrame:
-    feed = landed_customers(spark, base_dir)
-    if last_ord is not None:
-        feed = feed.where(F.col("updated_at") < F.lit(_utc_epoch_of_ordinal(last_ord + 1) + _ZONE_SLACK_SECONDS))
+def customers_until(spark: SparkSession, base_dir: str, last_ord: int | None = None,
+                    landed_before: dt.datetime | None = None) -> DataFrame:
+    feed = _known(landed_customers(spark, base_dir), last_ord, landed_before)
     return localize_customers(feed, tables.site_zones(spark, base_dir))
 
 
@@ -67,21 +72,22 @@ def month_rates(spark: SparkSession, base_dir: str, first_ord: int, last_ord: in
 
 
 def snapshot_frame(spark: SparkSession, base_dir: str, first_month: str, last_month: str,
-                   manual_rates: bool = False) -> DataFrame:
-    """Snapshot rows of every month of the range (not written)."""
+                   manual_rates: bool = False, landed_before: dt.datetime | None = None) -> DataFrame:
+    """Snapshot rows of every month of the range (not written), from rows landed before an instant if given."""
     first_ord, last_ord = month_text_ordinal(first_month), month_text_ordinal(last_month)
-    return SN.snapshot(priced_until(spark, base_dir, last_ord), customers_until(spark, base_dir, last_ord),
+    return SN.snapshot(priced_until(spark, base_dir, last_ord, landed_before),
+                       customers_until(spark, base_dir, last_ord, landed_before),
                        month_rates(spark, base_dir, first_ord, last_ord, manual_rates), first_ord, last_ord)
 
 
-def _months(first_month: str, last_month: str) -> list[str]:
+def month_list(first_month: str, last_month: str) -> list[str]:
     return [ordinal_text(o) for o in range(month_text_ordinal(first_month), month_text_ordinal(last_month) + 1)]
 
 
 def write_snapshots(spark: SparkSession, wh: Warehouse, first_month: str, last_month: str,
                     base_dir: str, manual_rates: bool = False, table: str = "monthly_snapshot") -> DataFrame:
     """Compute and store the snapshots of a month range; returns the stored rows of the range."""
-    months = _months(first_month, last_month)
+    months = month_list(first_month, last_month)
     frame = snapshot_frame(spark, base_dir, first_month, last_month, manual_rates)
     replace_months(spark, frame, wh.table(table), wh.path(table), months)
     return read_months(spark, wh.table(table), months).select(*SN.SNAPSHOT_COLUMNS)
@@ -117,7 +123,7 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, first_month: str = DEF
 def _write_comparisons(spark: SparkSession, wh: Warehouse, base_dir: str, first_month: str,
                        last_month: str) -> DataFrame:
     """Compare stored snapshots month by month; only months not stored yet are computed, and the range's are stored."""
-    table, months = wh.table("monthly_snapshot"), _months(first_month, last_month)
+    table, months = wh.table("monthly_snapshot"), month_list(first_month, last_month)
     needed = [ordinal_text(month_text_ordinal(first_month) - 1), *months]
     stored = stored_months(spark, table)
     missing = [m for m in needed if m not in stored]

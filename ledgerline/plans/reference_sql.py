@@ -12,6 +12,8 @@ Instants are returned as UTC wall-clock values.
 
 from __future__ import annotations
 
+import re
+
 MONTH = "2021-03"
 FIRST, LAST = "2020-01", "2022-12"
 RUN_DAY_BEFORE_EPOCH = 1672444800  # 2022-12-31 00:00 UTC, the day before the default run date
@@ -574,6 +576,47 @@ SELECT month, entity, arr_prev,
        CASE WHEN arr_prev <> 0 THEN (arr_prev + contraction + churned_arr) / arr_prev END AS gross_retention
 FROM ({MRR_MOVEMENTS_MONTH})"""
 
+CUSTOMER_COHORT_ARR = f"""
+WITH s AS ({BACKFILL_ROWS}),
+joined AS (SELECT entity, customer_id, min(month) AS cohort FROM s WHERE customer_new GROUP BY ALL)
+SELECT s.month, CASE WHEN j.cohort <= s.month THEN j.cohort END AS cohort_month,
+       count(DISTINCT (s.entity, s.customer_id)) AS customers, coalesce(sum(s.ARR_EUR), 0) AS arr_eur
+FROM s LEFT JOIN joined j ON j.entity = s.entity AND j.customer_id = s.customer_id
+WHERE s.status IN ('active', 'non_renewing') GROUP BY ALL"""
+
+ARR_RESTATEMENTS = f"""
+WITH months AS ({_months(FIRST, LAST)}), priced AS ({PRICED}),
+landed AS (SELECT entity, id, resource_version, min({_utc('landed_at')}) AS first_landed FROM subscription_feed GROUP BY ALL),
+state AS (
+  SELECT * FROM (
+    SELECT v.view, mo.*, p.*, row_number() OVER (PARTITION BY v.view, mo.month, p.entity, p.id
+                                                 ORDER BY p.updated_epoch DESC, p.resource_version DESC) AS rn
+    FROM priced p JOIN landed l USING (entity, id, resource_version) JOIN months mo ON p.updated_at < mo.m_to
+    JOIN (VALUES ('current'), ('reported')) v(view)
+      ON v.view = 'current' OR l.first_landed < mo.m_to + INTERVAL 1 DAY) WHERE rn = 1),
+arr AS (
+  SELECT s.view, s.month, s.entity, s.id, s.customer_id, s.status,
+         CASE WHEN s.status IN ('active', 'non_renewing') THEN coalesce(s.total_mrr * 12 * r.rate, 0) ELSE 0 END AS eur
+  FROM state s LEFT JOIN ({MONTH_END_RATES}) r ON r.month = s.month AND r.currency_code = s.currency_code
+  WHERE NOT s.deleted AND ((s.current_term_start <= s.m_to AND s.current_term_end >= s.m_from) OR s.status = 'future'))
+SELECT month, entity, id, coalesce(c.customer_id, r.customer_id) AS customer_id, r.status AS reported_status,
+       c.status AS current_status, coalesce(r.eur, 0) AS reported_arr_eur, coalesce(c.eur, 0) AS current_arr_eur
+FROM (SELECT * FROM arr WHERE view = 'reported') r FULL JOIN (SELECT * FROM arr WHERE view = 'current') c
+  USING (month, entity, id)
+WHERE coalesce(r.eur, 0) <> coalesce(c.eur, 0)"""
+
+SINCE = "2022-10-01 00:00:00+00"
+SNAPSHOTS_BEFORE = re.sub(r"\b(FROM|JOIN) (subscription_feed|customer_feed)\b",
+                          rf"\1 (SELECT * FROM \2 WHERE landed_at < TIMESTAMPTZ '{SINCE}')", SNAPSHOT_BACKFILL)
+
+REFRESH_SNAPSHOTS = f"""
+WITH b AS (SELECT month, entity, id, t AS whole FROM ({SNAPSHOTS_BEFORE}) t),
+a AS (SELECT month, entity, id, t AS whole FROM ({SNAPSHOT_BACKFILL}) t)
+SELECT month, count(b.whole) AS rows_before, count(a.whole) AS rows_after,
+       count(*) FILTER (WHERE b.whole IS NULL) AS added, count(*) FILTER (WHERE a.whole IS NULL) AS removed,
+       count(*) FILTER (WHERE b.whole IS NOT NULL AND a.whole IS NOT NULL AND b.whole IS DISTINCT FROM a.whole) AS changed
+FROM b FULL JOIN a USING (month, entity, id) GROUP BY month HAVING added + removed + changed > 0"""
+
 LATEST_IN_EUR = f"""
 WITH latest AS ({LATEST_SUBSCRIPTIONS}),
 priced AS ({PRICED}),
@@ -619,7 +662,8 @@ SELECT entity, page_id, position,
        CAST(json_extract_string(e, '$.invoice.deleted') AS BOOLEAN) AS deleted,
        CAST(json_extract_string(e, '$.invoice.resource_version') AS BIGINT) AS resource_version,
        CAST(json_array_length(e, '$.invoice.line_items') AS INTEGER) AS line_item_count,
-       CAST(json_extract_string(e, '$.invoice.date') AS BIGINT) AS invoice_date
+       CAST(json_extract_string(e, '$.invoice.date') AS BIGINT) AS invoice_date,
+       CAST(json_extract_string(e, '$.invoice.due_date') AS BIGINT) AS due_date
 FROM (SELECT entity, page_id, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position, unnest(l) AS e
       FROM (SELECT entity, page_id, json_extract(body, '$.list[*]') AS l FROM ({PAGES}) WHERE reason IS NULL))"""
 
@@ -656,6 +700,47 @@ FROM ranked k LEFT JOIN site_zones z ON z.entity = k.entity
 WHERE k.rn = 1
 GROUP BY ALL"""
 
+RECEIVABLES_AGING_MONTH = f"""
+WITH r AS ({INVOICE_RECORDS}),
+state AS (
+  SELECT * FROM (
+    SELECT mo.month, mo.m_to, r.*, {_loc('r.due_date')} AS due,
+           row_number() OVER (PARTITION BY mo.month, r.entity, r.id
+                              ORDER BY r.updated_at DESC, r.resource_version DESC) AS rn
+    FROM r LEFT JOIN site_zones z ON z.entity = r.entity
+    JOIN ({_months(FIRST, LAST)}) mo ON {_loc('r.updated_at')} < mo.m_to) WHERE rn = 1),
+owed AS (
+  SELECT *, date_diff('day', CAST(due AS DATE), CAST(m_to AS DATE)) AS days FROM state
+  WHERE amount_due > 0 AND status IS DISTINCT FROM 'voided' AND deleted IS DISTINCT FROM true),
+sums AS (
+  SELECT month, entity, currency_code,
+         CASE WHEN days > 90 THEN 'over_90' WHEN days > 60 THEN '61-90' WHEN days > 30 THEN '31-60'
+              WHEN days > 0 THEN '1-30' ELSE 'not_due' END AS age,
+         count(*) AS invoices, CAST(sum(amount_due) AS BIGINT) AS amount_due FROM owed GROUP BY ALL)
+SELECT s.*, s.amount_due * m.rate AS amount_due_eur
+FROM sums s LEFT JOIN ({MONTH_END_RATES}) m ON m.month = s.month AND m.currency_code = s.currency_code"""
+
+UNBILLED_SUBSCRIPTIONS = f"""
+WITH r AS ({INVOICE_RECORDS}),
+issued AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity, id ORDER BY updated_at DESC, resource_version DESC) AS rn,
+           bool_or(coalesce(deleted, false)) OVER (PARTITION BY entity, id) AS dead FROM r)
+  WHERE rn = 1 AND NOT dead AND status IS DISTINCT FROM 'voided'),
+terms AS (SELECT DISTINCT entity, id, resource_version, current_term_start AS t0, current_term_end AS t1 FROM subscription_feed),
+paying AS (
+  SELECT l.*, t.t0, t.t1, p.total_subscription_value AS value
+  FROM ({LATEST_SUBSCRIPTIONS}) l JOIN terms t USING (entity, id, resource_version)
+  JOIN ({PRICED_HISTORY}) p USING (entity, id, resource_version)
+  WHERE l.status IN ('active', 'non_renewing') AND p.total_subscription_value > 0)
+SELECT y.entity, y.id, y.customer_id, y.status, y.currency_code, y.current_term_start, y.current_term_end,
+       y.value AS total_subscription_value,
+       (SELECT max({_loc('i.invoice_date')}) FROM issued i WHERE i.entity = y.entity AND i.subscription_id = y.id)
+         AS last_invoice_at
+FROM paying y LEFT JOIN site_zones z ON z.entity = y.entity
+WHERE NOT EXISTS (SELECT 1 FROM issued i WHERE i.entity = y.entity AND i.subscription_id = y.id
+                  AND i.invoice_date >= y.t0 AND i.invoice_date < y.t1)"""
+
 LAND_INVOICES = f"""
 SELECT r.entity, r.page_id, r.id, r.customer_id, r.subscription_id, r.status, r.currency_code, r.total,
        r.amount_paid, r.amount_due, r.updated_at, r.deleted, r.line_item_count
@@ -734,6 +819,11 @@ SELECT entity, landing_date, CAST(sum(n) AS BIGINT) AS landed_rows, count(*) AS
 FROM f GROUP BY entity, landing_date"""
 
 QUERIES = {
+    "customer_cohort_arr": CUSTOMER_COHORT_ARR,
+    "arr_restatements": ARR_RESTATEMENTS,
+    "refresh_snapshots": REFRESH_SNAPSHOTS,
+    "receivables_aging_month": RECEIVABLES_AGING_MONTH,
+    "unbilled_subscriptions": UNBILLED_SUBSCRIPTIONS,
     "normalize_subscriptions": NORMALIZE_SUBSCRIPTIONS,
     "normalize_customers": NORMALIZE_CUSTOMERS,
     "raw_addons": RAW_ADDONS,

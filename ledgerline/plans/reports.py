@@ -301,3 +301,21 @@ def net_revenue_retention_month(spark: SparkSession, base_dir: str, first_month:
         "month", "entity", "arr_prev",
         F.when(prev != 0, kept / prev).alias("net_retention"),
         F.when(prev != 0, (prev + F.col("contraction") + F.col("churned_arr")) / prev).alias("gross_retention"))
+
+
+def customer_cohort_arr(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,
+                        last_month: str = DEFAULT_LAST_MONTH, history_start: str = DEFAULT_FIRST_MONTH) -> DataFrame:
+    """Paying customers and their ARR per month and cohort, the month from ``history_start`` on they were first new.
+
+    Customers whose start lies before the history, or was never seen, have a null cohort.
+    """
+    snaps = snapshot_frame(spark, base_dir, min(first_month, history_start), last_month)
+    paying = F.col("status").isin(REVENUE_STATUSES)
+    monthly = snaps.groupBy("month", "entity", "customer_id").agg(
+        F.sum(F.when(paying, F.col("ARR_EUR"))).alias("arr"), F.max(paying).alias("paying"),
+        F.max(F.col("customer_new") & (F.col("month") >= history_start)).alias("new"))
+    # One row per month and customer is left, so a window holds no more rows than the history has months.
+    joined = F.min(F.when(F.col("new"), F.col("month"))).over(Window.partitionBy("entity", "customer_id"))
+    cohorts = monthly.withColumn("joined", joined).where(F.col("paying") & (F.col("month") >= first_month))
+    return cohorts.groupBy("month", F.when(F.col("joined") <= F.col("month"), F.col("joined")).alias("cohort_month")).agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("arr"), F.lit(0.0)).alias("arr_eur"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-from ledgerline.plans import history, ingest, latest, monthly, publish, quality, reports, upsert
+from ledgerline.plans import history, ingest, latest, monthly, publish, quality, receivables, reports, restatement, upsert
 from ledgerline.sources.tables import INPUT_TABLES
 from ledgerline.streaming import ingest as streaming
 
@@ -75,6 +75,11 @@ JOBS = {
     "quarantine_bad_pages": ingest.quarantine_bad_pages,
     "latest_invoices": ingest.latest_invoices,
     "invoice_totals_month": ingest.invoice_totals_month,
+    "customer_cohort_arr": reports.customer_cohort_arr,
+    "arr_restatements": restatement.arr_restatements,
+    "refresh_snapshots": restatement.refresh_snapshots,
+    "receivables_aging_month": receivables.receivables_aging_month,
+    "unbilled_subscriptions": receivables.unbilled_subscriptions,
     "land_invoices": ingest.land_invoices,
     "daily_ingestion": ingest.daily_ingestion,
     "ingest_incremental": streaming.ingest_incremental,
