@@ -10,10 +10,10 @@ sets.
 
 Large groups never turn into all pairs.  Documents with equal sets are one class
 from the start.  Of the classes that share a band, each is first compared with the
-smallest and the largest only, the likeliest partner first.  Then every two groups that
-share a band, but no chain of confirmed links yet, are compared by their likeliest pair,
-and at last by all pairs that still have a chance.  Those who share a band are compared
-inside a task, in blocks if they are many, and only promising pairs leave it.
+likelier of the smallest and the largest only.  Groups that share a band, but no chain of
+confirmed links yet, then meet inside a task, in blocks if they are many.  The task tests
+their promising pairs on full sets, the likeliest first and none between groups that it
+has joined, and only the links that join groups leave it.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ BUCKETS, BAND, MANTISSA = 256, 4, 10
 LONGS, BANDS = BUCKETS // BAND, 32
 #: Classes of one band that a task compares at once.
 BLOCK = 1000
+#: Shingles of one band's classes that a task compares at once.
+BLOCK_SHINGLES = 4_000_000
 _BITS = 8
 #: For each bucket, the order in which an empty one borrows from others.
 _LENDERS = np.argsort(mixed(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -92,75 +94,117 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(overlap)], names=["a", "b", "overlap"])
 
 
-def _compare(least: float, likeliest: bool):
-    """Promising pairs among rows that share a band and lie next to each other, from different groups."""
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        place, part, ids, group, band, n = (rows.column(c).to_numpy() for c in ("place", "part", "id", "component", "band", "n_shingles"))
-        within = rows.column("within").to_numpy(zero_copy_only=False)
-        longs = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, LONGS)
-        marks = longs.view(np.uint16)
-        found = [np.zeros((0, 3))]
-        for lag in range(1, len(ids)):
-            together = place[lag:] == place[:-lag]
-            if not together.any():
-                break
-            x = np.flatnonzero(together & (group[lag:] != group[:-lag]) & (within[lag:] | (part[lag:] != part[:-lag])))
-            overlap = estimated_overlap(marks[x], marks[x + lag], n[x], n[x + lag])
-            x, overlap = x[overlap >= least], overlap[overlap >= least]
-            # Of all the bands that a pair shares, the first one reports it.
-            first = (longs[x, :BANDS] == longs[x + lag, :BANDS]).argmax(axis=1) == band[x]
-            found.append(np.stack([x[first], x[first] + lag, overlap[first]], axis=1))
-        x, y, overlap = np.concatenate(found).T
-        x, y = x.astype(np.int64), y.astype(np.int64)
-        if likeliest and len(x):
-            low, high = np.minimum(group[x], group[y]), np.maximum(group[x], group[y])
-            order = np.lexsort((-overlap, high, low))
-            fresh = np.flatnonzero(np.diff(low[order], prepend=-1) | np.diff(high[order], prepend=-1))
-            x, y = x[order[fresh]], y[order[fresh]]
-        return pa.RecordBatch.from_arrays([pa.array(place[x]), pa.array(np.minimum(ids[x], ids[y])), pa.array(np.maximum(ids[x], ids[y]))],
-                                          names=["place", "a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _promising(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and estimated overlap of the pairs with a chance of a link between two groups.
+
+    Both share a band and lie in the same place.  Of all the bands that a pair shares, only the
+    first one has it.
+    """
+    place, part, group, band, n = (rows.column(c).to_numpy() for c in ("place", "part", "component", "band", "n_shingles"))
+    within = rows.column("within").to_numpy()
+    longs = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, LONGS)
+    marks = longs.view(np.uint16)
+    found = [np.zeros((0, 3))]
+    for lag in range(1, len(place)):
+        together = place[lag:] == place[:-lag]
+        if not together.any():
+            break
+        x = np.flatnonzero(together & (group[lag:] != group[:-lag]) & (within[lag:] | (part[lag:] != part[:-lag])))
+        overlap = estimated_overlap(marks[x], marks[x + lag], n[x], n[x + lag])
+        x, overlap = x[overlap >= least], overlap[overlap >= least]
+        first = (longs[x, :BANDS] == longs[x + lag, :BANDS]).argmax(axis=1) == band[x]
+        found.append(np.stack([x[first], x[first] + lag, overlap[first]], axis=1))
+    x, y, overlap = np.concatenate(found).T
+    return x.astype(np.int64), y.astype(np.int64), overlap
+
+
+def _with_partners(least: float):
+    """The rows that have a promising partner."""
+    def chosen(rows: pa.Table) -> pa.Table:
+        x, y, _ = _promising(rows, least)
+        return rows.take(pa.array(np.union1d(x, y)))
+    return chosen
+
+
+def _links(least: float, percent: int):
+    """Links, decided on the full sets, that join the groups; likeliest pairs come first, joined groups need no more."""
+    def links(rows: pa.Table) -> pa.Table:
+        x, y, overlap = _promising(rows, least)
+        ids, group = rows.column("id").to_pylist(), rows.column("component").to_pylist()
+        texts, sets, joined, found = rows.column("text"), {}, {}, []
+
+        def leader(g: int) -> int:
+            while g in joined:
+                g = joined[g]
+            return g
+
+        def shingles(i: int) -> np.ndarray:
+            if ids[i] not in sets:
+                sets[ids[i]] = shingle_hashes(texts[i].as_py())
+            return sets[ids[i]]
+
+        for i in np.argsort(-overlap, kind="stable"):
+            a, b = int(x[i]), int(y[i])
+            one, other = leader(group[a]), leader(group[b])
+            if one != other and _linked(shingles(a), shingles(b), percent):
+                joined[max(one, other)] = min(one, other)
+                found.append((ids[a], ids[b]))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+    return links
+
+
+def _by_place(work):
+    """Applies ``work`` to rows sorted by ``place``, never cutting a place."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, rows]) if held else rows
             place = held.column("place").to_numpy()
-            whole = int(np.searchsorted(place, place[-1]))  # the last place may go on in the next batch
+            whole = int(np.searchsorted(place, place[-1])) if len(place) else 0  # the last place may go on in the next batch
             if whole:
-                yield pairs(held.slice(0, whole))
+                yield from work(held.slice(0, whole)).to_batches()
                 held = held.slice(whole)
         if held:
-            yield pairs(held)
-    return compare
+            yield from work(held).to_batches()
+    return apply
 
 
-def _crossing(shared: DataFrame, classes: DataFrame, groups: DataFrame, least: float, likeliest: bool) -> DataFrame:
-    """Promising pairs (``a``, ``b``) of classes that share a band but not a group."""
+def _crossing_links(shared: DataFrame, classes: DataFrame, texts: DataFrame, groups: DataFrame, least: float,
+                    percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join groups whose members share a band.
+
+    Who shares a band is compared inside a task, in blocks if they are many.  A first pass finds the
+    rows with a promising partner, and only those are given their texts for the second.
+    """
     group = groups.select(F.col("node").alias("id"), "component")
-    placed = shared.select("id", "band", "value", "n").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.select("id", "band", "value", "n", "total").join(group, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     split = (placed.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("band", "value"))
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    parts = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
     other = F.explode(F.sequence(F.lit(0), parts - 1))
     blocks = (placed.join(split, ["band", "value"]).join(classes, "id")
               .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("other", other)
               .withColumn("within", F.col("part") == F.col("other"))
-              .withColumn("place", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other"))))
-    return (blocks.select("place", "part", "within", "id", "component", "band", "n_shingles", "bands")
-            .repartition("place").sortWithinPartitions("place")
-            .mapInArrow(_compare(least, likeliest), "place long, a long, b long"))
+              .withColumn("place", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other")))
+              .select("place", "part", "within", "id", "component", "band", "n_shingles", "bands"))
+    chosen = blocks.repartition("place").sortWithinPartitions("place").mapInArrow(
+        _by_place(_with_partners(least)), blocks.schema)
+    return (chosen.join(texts, "id").repartition("place").sortWithinPartitions("place")
+            .mapInArrow(_by_place(_links(least, percent)), "a long, b long"))
 
 
-def _confirm(percent: int, refuted: bool):
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _confirm(percent: int):
     def confirm(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         sets = {i: shingle_hashes(t.as_py()) for i, t in zip(texts.column("id").to_pylist(), texts.column("text"))}
-        linked = []
-        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
-            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            linked.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
-        told = pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "linked": pa.array(linked, pa.bool_())})
-        return told if refuted else told.filter(told.column("linked"))
+        linked = [_linked(sets[a], sets[b], percent) for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist())]
+        return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return confirm
 
 
@@ -172,8 +216,8 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(_estimate, "a long, b long, overlap double").where(F.col("overlap") >= least))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, refuted: bool = True) -> DataFrame:
-    """The pairs with ``linked``, decided on the full shingle sets; refuted ones only if asked for.
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are linked, decided on the full shingle sets.
 
     Pairs of one ``place`` are decided together, so that a text travels once for all its pairs there.
     """
@@ -182,8 +226,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, refuted: bool =
     dealt = pairs.select(F.pmod("place", F.lit(groups)).alias("group"), "a", "b")
     needed = reduce(DataFrame.union, [dealt.select(F.col("group").alias("at"), F.col(side).alias("id")).distinct() for side in "ab"])
     needed = needed.distinct().join(texts, "id")
-    return dealt.groupBy("group").cogroup(needed.groupBy("at")).applyInArrow(
-        _confirm(percent, refuted), "a long, b long, linked boolean")
+    return dealt.groupBy("group").cogroup(needed.groupBy("at")).applyInArrow(_confirm(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -202,10 +245,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = usable.withColumnRenamed("doc_id", "id").join(sets, ["id", "print_a", "print_b"]).select(
         "id", "n_shingles", "bands").dropDuplicates(["id"]).checkpoint()
 
-    entries = classes.select("id", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value")).repartition("band", "value")
+    entries = classes.select("id", "n_shingles", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value")).repartition("band", "value")
     ends = entries.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                                F.count("*").alias("n")).where("low < high")
-    shared = entries.join(ends, ["band", "value"]).checkpoint()
+                                                F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("low < high")
+    shared = entries.drop("n_shingles").join(ends, ["band", "value"]).checkpoint()
     sharing = shared.select("id").distinct()
     classes = classes.join(sharing, "id", "left_semi").checkpoint()
     to_ends = shared.select("id", F.explode(F.array_distinct(F.array("low", "high"))).alias("end")).where("id <> end")
@@ -214,13 +257,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     best = first.withColumn("rank", F.row_number().over(nearest)).where("rank = 1").withColumn("place", F.xxhash64("a"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
              .join(sharing, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
-    tested = _confirmed(best, texts, percent).checkpoint()
-    groups = connected_components(tested.where("linked"))
-
-    for likeliest in (True, False):
-        rest = _crossing(shared, classes, groups, least, likeliest).join(tested, ["a", "b"], "left_anti")
-        tested = tested.unionByName(_confirmed(rest, texts, percent, refuted=likeliest)).checkpoint()
-        groups = connected_components(tested.where("linked"))
+    links = _confirmed(best, texts, percent).checkpoint()
+    crossing = _crossing_links(shared, classes, texts, connected_components(links), least, percent)
+    groups = connected_components(links.unionByName(crossing))
 
     member = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "print_a", "print_b", F.coalesce("component", "id").alias("class_component"))
