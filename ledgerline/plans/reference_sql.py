@@ -727,7 +727,10 @@ issued AS (
     SELECT *, row_number() OVER (PARTITION BY entity, id ORDER BY updated_at DESC, resource_version DESC) AS rn,
            bool_or(coalesce(deleted, false)) OVER (PARTITION BY entity, id) AS dead FROM r)
   WHERE rn = 1 AND NOT dead AND status IS DISTINCT FROM 'voided'),
-terms AS (SELECT DISTINCT entity, id, resource_version, current_term_start AS t0, current_term_end AS t1 FROM subscription_feed),
+terms AS (
+  SELECT DISTINCT ON (entity, id, resource_version) entity, id, resource_version, current_term_start AS t0,
+         current_term_end AS t1
+  FROM subscription_feed ORDER BY entity, id, resource_version, landed_at DESC),
 paying AS (
   SELECT l.*, t.t0, t.t1, p.total_subscription_value AS value
   FROM ({LATEST_SUBSCRIPTIONS}) l JOIN terms t USING (entity, id, resource_version)
