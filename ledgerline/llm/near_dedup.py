@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -36,6 +36,8 @@ LONGS, BANDS = BUCKETS // BAND, 32
 BLOCK = 1000
 #: Shingles of one band's classes that a task compares at once.
 BLOCK_SHINGLES = 4_000_000
+#: Pairs that a task confirms at once.
+PAIRS = 2000
 _BITS = 8
 #: For each bucket, the order in which an empty one borrows from others.
 _LENDERS = np.argsort(mixed(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -91,7 +93,8 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         x, y = (batch.column(c).flatten().to_numpy().view(np.uint16).reshape(-1, BUCKETS) for c in ("bands_a", "bands_b"))
         overlap = estimated_overlap(x, y, *(batch.column(c).to_numpy() for c in ("n_a", "n_b")))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(overlap)], names=["a", "b", "overlap"])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("n_b"), pa.array(overlap)],
+                                         names=["a", "b", "n_b", "overlap"])
 
 
 def _promising(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,21 +212,31 @@ def _confirm(percent: int):
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs whose sketches leave a chance of a link, with the estimate."""
+    """Distinct pairs whose sketches leave a chance of a link, with the estimate and the set size of ``b``."""
     side = {s: classes.select(F.col("id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("bands").alias(f"bands_{s}"))
             for s in "ab"}
     return (pairs.distinct().join(side["a"], "a").join(side["b"], "b")
-            .mapInArrow(_estimate, "a long, b long, overlap double").where(F.col("overlap") >= least))
+            .mapInArrow(_estimate, "a long, b long, n_b long, overlap double").where(F.col("overlap") >= least))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs that are linked, decided on the full shingle sets.
 
-    Pairs of one ``place`` are decided together, so that a text travels once for all its pairs there.
+    ``pairs`` holds ``a``, ``b`` and the set size ``n_b``.  Pairs with the same ``a`` are decided
+    together, so that its text travels once for all of them.  If they are many or long, they are cut
+    into parts of bounded size, which go to different groups.
     """
-    pairs = pairs.select("place", "a", "b").checkpoint()
-    groups = max(1, pairs.count() // 2000)
-    dealt = pairs.select(F.pmod("place", F.lit(groups)).alias("group"), "a", "b")
+    pairs = pairs.select("a", "b", "n_b").checkpoint()
+
+    def parts() -> Column:
+        return F.greatest(F.ceil(F.count("*") / PAIRS), F.ceil(F.sum("n_b") / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+    groups = pairs.agg(parts()).first()[0]
+    # At most one ``a`` in ``PAIRS`` pairs or ``BLOCK_SHINGLES`` shingles has several parts.
+    cut = pairs.groupBy("a").agg(parts().alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1)))
+    dealt = pairs.join(F.broadcast(cut), "a", "left").select(
+        F.pmod(F.pmod(F.xxhash64("a"), F.lit(groups)) + part, F.lit(groups)).alias("group"), "a", "b")
     needed = reduce(DataFrame.union, [dealt.select(F.col("group").alias("at"), F.col(side).alias("id")).distinct() for side in "ab"])
     needed = needed.distinct().join(texts, "id")
     return dealt.groupBy("group").cogroup(needed.groupBy("at")).applyInArrow(_confirm(percent), "a long, b long")
@@ -254,7 +267,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     to_ends = shared.select("id", F.explode(F.array_distinct(F.array("low", "high"))).alias("end")).where("id <> end")
     first = _estimated(to_ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")), classes, least)
     nearest = Window.partitionBy("b").orderBy(F.desc("overlap"), "a")
-    best = first.withColumn("rank", F.row_number().over(nearest)).where("rank = 1").withColumn("place", F.xxhash64("a"))
+    best = first.withColumn("rank", F.row_number().over(nearest)).where("rank = 1")
     texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
              .join(sharing, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
     links = _confirmed(best, texts, percent).checkpoint()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
@@ -80,6 +81,19 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_no_task_confirms_a_whole_group_of_copies(spark, monkeypatch):
+    def sizes(percent):
+        return lambda pairs, texts: pa.table({"a": [pairs.num_rows], "b": [texts.num_rows]})
+
+    monkeypatch.setattr(near_dedup, "_confirm", sizes)
+    # One document is the nearest of 9,000 others; 50 more are long and share another one.
+    pairs = spark.range(2, 9052).selectExpr("if(id < 9002, 0L, 1L) as a", "id as b", "if(id < 9002, 10L, 400000L) as n_b")
+    texts = spark.range(9052).selectExpr("id", "'text' as text")
+    met = near_dedup._confirmed(pairs, texts, 75).collect()
+    assert sum(r["a"] for r in met) == 9050 and max(r["a"] for r in met) < 3000
+    assert sum(r["b"] for r in met) <= 9050 + 2 * len(met)
+
+
 def test_shards_have_equal_sizes_and_mixtures(corpus):
     rows, table = corpus
     dealt = sharding.interleaved_shards(table.withColumnRenamed("n_chars", "slot"), 4).collect()
