@@ -3,8 +3,8 @@
 Three patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings.  The values they find are labelled credentials: from a bounded sample of them,
 one probabilistic automaton per kind learns what such values look like.  Every other long
-token of mixed letters and digits in the corpus is then scored by its likelihood under
-those formats against that under ordinary long tokens.
+token in the corpus is then scored by its likelihood under those formats against that under
+ordinary long tokens.
 """
 
 from __future__ import annotations
@@ -39,13 +39,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidates(text: str, found: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """Long tokens with letters and at least four digits outside the spans found already."""
-    out = []
-    for m in _TOKEN.finditer(text):
-        digits = sum(c.isdigit() for c in m[0])
-        if 4 <= digits < len(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
-            out.append((m.start(), m[0]))
-    return out
+    """All long tokens outside the spans found already."""
+    return [(m.start(), m[0]) for m in _TOKEN.finditer(text)
+            if not any(s < m.end() and m.start() < e for s, _, e, _ in found)]
 
 
 _LIST = ArrayType(StringType())

@@ -132,6 +132,12 @@ def test_sequences_hold_every_word_once_and_no_copies_together(corpus):
     assert all(sorted(taken[i]) == list(range(len(w))) for i, w in words.items())
 
 
+def test_long_tokens_are_candidates_whatever_their_digits():
+    # Keys made up for the test.
+    tokens = ["kQzWvTbNcXrLpMdFgHjKsYtR", "kQzWvTb4cXrLpMdFg7jKsYtR", "90817263544536271809"]
+    assert [t for _, t in secret_scan.candidates(" ".join(tokens), [])] == tokens
+
+
 def test_secrets_are_found_and_redacted(spark, docs):
     # Credentials made up for the test.
     rng = random.Random(5)
