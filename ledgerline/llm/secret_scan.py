@@ -4,13 +4,16 @@ Three patterns find assigned passwords and tokens, access keys and long hexadeci
 strings.  The values they find are labelled credentials: from a bounded sample of them,
 one probabilistic automaton per kind learns what such values look like.  Every other long
 token in the corpus is then scored by its likelihood under those formats against that under
-ordinary long tokens.
+ordinary text: words, and paths made of words and numbers.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from heapq import nsmallest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +29,12 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20,}")
+_WORD = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{1,19}(?![A-Za-z0-9+/_.=-])")
+_SIGNS = re.compile(r"[+/_.=-]+")
+#: A word in usual case or a number, between signs.
+_PLAIN = re.compile(r"[A-Za-z]?[a-z]{0,18}|[A-Z]{1,19}|[0-9]{1,19}")
+#: Ordinary words, and as many paths, that a text offers as examples.
+EXAMPLES = 8
 #: Symbols of the automata: digits, hexadecimal letters, other small letters, capitals; signs stand for themselves.
 _SYMBOLS = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
                           **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")})
@@ -44,49 +53,69 @@ def candidates(text: str, found: list[tuple[int, int, int, str]]) -> list[tuple[
             if not any(s < m.end() and m.start() < e for s, _, e, _ in found)]
 
 
+def ordinary_examples(text: str, found: list[tuple[int, int, int, str]], tokens: list[tuple[int, str]]) -> list[str]:
+    """Some words (``-word``) and long paths (``/path``) that no credential looks like, chosen by hash.
+
+    Between signs they have only words in usual case and numbers, so a random key is not among them.
+    """
+    def chosen(values: Iterable[str]) -> list[str]:
+        return nsmallest(EXAMPLES, set(values), key=lambda v: (zlib.crc32(v.encode()), v))
+
+    at, outside = 0, []
+    for start, _, end, _ in found:
+        outside.append(text[at:start])
+        at = max(at, end)
+    words = _WORD.findall(" ".join([*outside, text[at:]]))
+    return [kind + v for kind, values in (("-", words), ("/", (v for _, v in tokens if _SIGNS.search(v))))
+            for v in chosen(values) if all(map(_PLAIN.fullmatch, _SIGNS.split(v)))]
+
+
 _LIST = ArrayType(StringType())
 
 
-@F.pandas_udf(StructType([StructField("spans", _LIST), StructField("tokens", _LIST)]))
+@F.pandas_udf(StructType([StructField("spans", _LIST), StructField("tokens", _LIST), StructField("ordinary", _LIST)]))
 def _scan(texts: pd.Series) -> pd.DataFrame:
-    spans, tokens = [], []
+    spans, tokens, ordinary = [], [], []
     for text in texts:
         text = text or ""
         found = pattern_spans(text)
         spans.append([f"{k}:{s}:{e}:{value}" for s, k, e, value in found])
-        tokens.append([f"{s}:{value}" for s, value in candidates(text, found)])
-    return pd.DataFrame({"spans": spans, "tokens": tokens})
+        others = candidates(text, found)
+        tokens.append([f"{s}:{value}" for s, value in others])
+        ordinary.append(ordinary_examples(text, found, others))
+    return pd.DataFrame({"spans": spans, "tokens": tokens, "ordinary": ordinary})
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``scan``: the patterns' spans and the remaining long tokens of the whole text."""
+    """``docs`` with ``scan``: the patterns' spans, the remaining long tokens and examples of ordinary text."""
     return docs.withColumn("scan", _scan(F.col("text")))
 
 
-def learn_formats(scanned: DataFrame, sample: int = 600) -> tuple[list[Automaton], Automaton | None]:
-    """Automata of the labelled values, by kind, and one of the unlabelled tokens.
+def learn_formats(scanned: DataFrame, sample: int = 600) -> tuple[list[Automaton], list[Automaton]]:
+    """Automata of the labelled values, by kind, and those of ordinary words and paths.
 
     ``sample`` bounds the distinct values that each automaton is fitted on; they are those
     with the smallest hashes, so reruns agree.
     """
     labelled = scanned.select(F.explode("scan.spans").alias("s")).select(
         F.substring_index("s", ":", 1).alias("kind"), F.regexp_extract("s", r"^\d:\d+:\d+:(.*)$", 1).alias("value"))
-    other = scanned.select(F.explode("scan.tokens").alias("s")).select(
-        F.lit("-").alias("kind"), F.regexp_extract("s", r"^\d+:(.*)$", 1).alias("value"))
+    other = scanned.select(F.explode("scan.ordinary").alias("s")).select(
+        F.substring("s", 1, 1).alias("kind"), F.expr("substring(s, 2)").alias("value"))
     values = labelled.unionByName(other).distinct().withColumn("h", F.xxhash64("value")).checkpoint()
     number = dict(values.groupBy("kind").count().collect())
     learned = {}
-    for kind in "012-":
+    for kind in "012-/":
         rows = values.where((F.col("kind") == kind) & hashed_share(F.col("h"), sample, number.get(kind, 0))).orderBy("h", "value").limit(sample).select("value").collect()
         learned[kind] = infer([r[0].translate(_SYMBOLS) for r in rows]) if rows else None
-    return [learned[k] for k in "012" if learned[k]], learned["-"]
+    return [learned[k] for k in "012" if learned[k]], [learned[k] for k in "-/" if learned[k]]
 
 
-def _labels(formats: list[Automaton], ordinary: Automaton | None, least: float):
+def _labels(formats: list[Automaton], ordinary: list[Automaton], least: float):
     """A column function that names all spans: patterns first, then tokens that look like credentials."""
     def credible(value: str) -> bool:
         shape = value.translate(_SYMBOLS)
-        usual = log_likelihood(ordinary, shape) if ordinary else 0.0
+        # Without ordinary text, the four kinds of characters and the six signs count as equally likely.
+        usual = max((log_likelihood(o, shape) for o in ordinary), default=-math.log(10) * len(shape))
         return max((log_likelihood(f, shape) for f in formats), default=float("-inf")) - usual >= least * len(shape)
 
     @F.pandas_udf(_LIST)

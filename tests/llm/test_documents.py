@@ -147,15 +147,36 @@ def test_secrets_are_found_and_redacted(spark, docs):
 
     rows = [(i, f"log in with Token = \"{key('0123456789abcdef', 40)}\" today", "s") for i in range(60)]
     rows += [(100, f"the old one was {key('0123456789ABCDEF', 12)}{key('0123456789abcdef', 23)} here", "s"),
-             (101, f"id AKIA{key('ABCDEFGH23456789', 16)} password: abc", "s"), (102, None, "s"), (103, "plain words only", "s")]
+             (101, f"id AKIA{key('ABCDEFGH23456789', 16)} password: abc", "s"), (102, None, "s"), (103, "plain words only", "s"),
+             (104, f"the new one is {key('0123456789ABCDEF', 35)} here", "s")]
     found = secret_scan.find_secrets(secret_scan.scan_texts(docs(rows)).checkpoint())
     clean = {r["doc_id"]: r for r in found.withColumn("clean", secret_scan.redact("text", "secrets")).collect()}
     assert [s.split(":")[0] for s in clean[0]["secrets"]] == ["assign", "hex"]
     assert clean[0]["clean"] == 'log in with <assign>" today'
+    assert [s.split(":")[0] for s in clean[100]["secrets"]] == ["hex"]
+    assert clean[104]["clean"] == "the new one is <format> here"
     assert clean[101]["clean"] == "id <access> password: abc"
     assert clean[102]["clean"] is None and clean[103]["clean"] == "plain words only"
 
 
+def test_bare_keys_are_found_where_they_outnumber_other_long_tokens(spark, docs):
+    # Credentials made up for the test; many of the bare ones have fewer than four digits.
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def key():
+        return "".join(rng.choice(letters + letters.upper() + "0123456789") for _ in range(24))
+
+    texts = _texts(40)
+    rows = [(i, f"{texts[i % 40]} api_key = {key()}", "s") for i in range(100)]
+    rows += [(i, f"{texts[i % 40]} {key()} {texts[i % 7]}", "s") for i in range(100, 400)]
+    usual = ["internationalisations", "docs/getting-started/install.html", "-" * 40, "reports/2021/march/summary_of_sales.csv"]
+    rows += [(400 + i, f"see {u} there", "s") for i, u in enumerate(usual)]
+    found = {r["doc_id"]: r["secrets"] for r in secret_scan.find_secrets(secret_scan.scan_texts(docs(rows)).checkpoint()).collect()}
+    assert sum(len(found[i]) == 1 for i in range(100, 400)) >= 290
+    assert not any(found[400 + i] for i in range(len(usual)))
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, docs):
     rng = random.Random(2)
     # Two made-up languages whose texts never mix words.
