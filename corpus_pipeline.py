@@ -51,11 +51,11 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     The document on which a budget ends is taken whole.
     """
     shared_dir(spark)
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
-    taken = mixing.mix_sources(sized).where("taken > 0").select(
-        F.col("doc_id").alias("__id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("__times"))
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return repeated.withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns)
+    sized = docs.withColumn("size", F.size(words(F.col("text"))).cast("long")).withColumn("print", F.xxhash64("text"))
+    # The rows go through the mix whole, since ids may be null or repeated.
+    taken = mixing.mix_sources(sized, identity=["doc_id", "print"]).where("taken > 0")
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return taken.withColumn("__time", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -209,3 +210,11 @@ def test_pipeline_stages_keep_the_columns(spark, corpus):
         assert table_after.columns == table.columns and 0 < table_after.count()
         table = table_after
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() > 0
+
+
+def test_mixture_uses_no_row_more_than_twice_without_ids(spark, docs):
+    import corpus_pipeline
+
+    rows = [(None if i % 2 else 7, t, f"s{i % 3}") for i, t in enumerate(_texts(30))]
+    mixed = Counter((r["text"], r["source"]) for r in corpus_pipeline.mixture(spark, docs(rows).checkpoint(), "").collect())
+    assert set(mixed) <= {(t, s) for _, t, s in rows} and max(mixed.values()) <= 2
