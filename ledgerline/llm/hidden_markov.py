@@ -22,11 +22,12 @@ class Model:
 
 @dataclass
 class Counts:
-    """Expected visits, added up over sequences."""
+    """Expected visits and the natural log likelihood, added up over sequences."""
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
+    likelihood: float
 
     def model(self, prior: float = 10.0) -> Model:
         """The most likely model, given ``prior`` further visits per state that follow all states' symbols."""
@@ -101,7 +102,7 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> Counts:
         alpha[rows] *= now
     emit = np.stack([np.bincount(packed.symbols, weights=alpha[:, k], minlength=len(model.emit))
                      for k in range(alpha.shape[1])], axis=1)
-    return Counts(alpha[: packed.active[0]].sum(axis=0), move * model.move, emit)
+    return Counts(alpha[: packed.active[0]].sum(axis=0), move * model.move, emit, float(np.log(scale).sum()))
 
 
 def batches(sequences: list[np.ndarray], symbols: int = 1_000_000) -> list[list[int]]:

@@ -3,7 +3,7 @@
 Words fall into a fixed number of classes: each of the most frequent words has its own, the
 others go by their last letters.  Latent states emit classes, and a class emits its words by
 their counts in the training texts.  Baum-Welch counts are gathered in every partition and
-added up; scaled forward recursion then gives the exact likelihood of each text.
+added up, round after round over all training texts until the likelihood settles; scaled forward recursion then gives the exact likelihood of each text.
 
 The vocabulary grows with the corpus, so no task ever holds it all.  Texts are dealt to
 blocks; the distinct words of a block are joined with the word counts, and each block is
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hidden_markov import Counts, Model, batches, expected_counts, log10_likelihoods, random_model
-from ledgerline.llm.ranking import hashed_share
 from ledgerline.llm.shingles import mixed, word_bounds, word_hashes
 
 STATES, FREQUENT, ENDINGS = 8, 2048, 2048
@@ -106,41 +105,47 @@ def build_vocabulary(counts: DataFrame, tokens: int) -> Vocabulary:
     return Vocabulary(np.array(sorted(w for w, _, _ in top), dtype=np.int64), total, types)
 
 
-def _expect(model: Model, vocabulary: Vocabulary):
-    """Baum-Welch counts of one partition as (place, value) rows."""
+def _classed(vocabulary: Vocabulary):
+    """Every text's classes, two bytes each."""
+    def classed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield pa.RecordBatch.from_arrays([pa.array(
+                [vocabulary.classes(text.as_py())[1].astype(np.uint16).tobytes() for text in part.column("text")], pa.binary())],
+                names=["classes"])
+    return classed
+
+
+def _expect(model: Model):
+    """Baum-Welch counts of one partition as (place, value) rows; the log likelihood comes last."""
     def expect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
+        total = np.zeros(STATES + STATES * STATES + CLASSES * STATES + 1)
         for part in parts:
-            sequences = [vocabulary.classes(text.as_py())[1] for text in part.column("text")]
+            sequences = [np.frombuffer(c.as_py(), dtype=np.uint16) for c in part.column("classes")]
             for batch in batches(sequences):
                 c = expected_counts(model, [sequences[i] for i in batch])
-                total += np.concatenate([c.start, c.move.ravel(), c.emit.ravel()])
+                total += np.concatenate([c.start, c.move.ravel(), c.emit.ravel(), [c.likelihood]])
         place = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "value"])
     return expect
 
 
-def train(training: DataFrame, texts: int, vocabulary: Vocabulary, rounds: int = 1, sample: int = 1000, warm_up: int = 12) -> Model:
-    """Baum-Welch over ``texts`` training texts: ``warm_up`` rounds on ``sample`` texts find the states, ``rounds`` over all texts set them.
+def train(training: DataFrame, tokens: int, vocabulary: Vocabulary, settled: float = 1e-4) -> Model:
+    """Baum-Welch over all training texts, which have ``tokens`` tokens.
 
-    The sample only chooses the starting point; the counts behind the final model cover the
-    whole training set.
+    Rounds go on until one raises the log likelihood by less than ``settled`` a token.
     """
-    by_hash = F.xxhash64("doc_id")
-    few = training.where(hashed_share(by_hash, sample, texts)).orderBy(by_hash, "doc_id").limit(sample).select("text").collect()
-    sequences = [vocabulary.classes(row[0])[1] for row in few]
-    model = random_model(STATES, CLASSES)
-    for _ in range(warm_up if sequences else 0):
-        parts = [expected_counts(model, [sequences[i] for i in b]) for b in batches(sequences)]
-        model = Counts(sum(p.start for p in parts), sum(p.move for p in parts), sum(p.emit for p in parts)).model()
-    for _ in range(rounds):
-        total = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
-        gathered = training.select("text").mapInArrow(_expect(model, vocabulary), "place long, value double")
+    sequences = training.select("text").mapInArrow(_classed(vocabulary), "classes binary").checkpoint()
+    model, before = random_model(STATES, CLASSES), -np.inf
+    while True:
+        total = np.zeros(STATES + STATES * STATES + CLASSES * STATES + 1)
+        gathered = sequences.mapInArrow(_expect(model), "place long, value double")
         for place, value in gathered.groupBy("place").agg(F.sum("value")).collect():
             total[place] = value
-        start, move, emit = np.split(total, [STATES, STATES + STATES * STATES])
-        model = Counts(start, move.reshape(STATES, STATES), emit.reshape(CLASSES, STATES)).model()
-    return model
+        start, move, emit, (likelihood,) = np.split(total, [STATES, STATES + STATES * STATES, len(total) - 1])
+        model = Counts(start, move.reshape(STATES, STATES), emit.reshape(CLASSES, STATES), likelihood).model()
+        if likelihood - before <= settled * tokens:
+            return model
+        before = likelihood
 
 
 def _block_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +198,7 @@ def score_texts(docs: DataFrame, block_tokens: int = 4_000_000) -> DataFrame:
     counts = word_counts(training).checkpoint()
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = build_vocabulary(counts, tokens)
-    texts = (counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0]) or 0
-    model = train(training, texts, vocabulary)
+    model = train(training, tokens, vocabulary)
     blocks = max(1, -(-tokens // block_tokens))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
     words = (dealt.select("block", "text").mapInArrow(_block_words, "block long, word long")

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from ledgerline.llm import lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
+from ledgerline.llm import hidden_markov, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
 from ledgerline.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -190,6 +190,22 @@ def test_model_beats_word_counts_on_held_out_texts(spark, docs):
     assert {r["n_tokens"] for r in scored if r["doc_id"] >= 200} == {1}
 
 
+def test_training_goes_on_until_all_texts_have_settled(spark, docs):
+    rng = random.Random(3)
+    # A made-up corpus in which one text in 100 has a language of its own.
+    words = [[key + "".join(rng.choice("aeiou") for _ in range(3)) + ending for key in "bcdfgklmn"] for ending in ("ka", "to")]
+    texts = [" ".join(rng.choice(words[i % 100 == 0]) for _ in range(20)) for i in range(3000)]
+    training = docs([(i, t, "s") for i, t in enumerate(texts)]).checkpoint()
+    counts = lm_scoring.word_counts(training).checkpoint()
+    tokens = 21 * len(texts)
+    vocabulary = lm_scoring.build_vocabulary(counts, tokens)
+    model = lm_scoring.train(training, tokens, vocabulary)
+    sequences = [vocabulary.classes(t)[1] for t in texts]
+    further = hidden_markov.expected_counts(model, sequences)
+    gain = hidden_markov.expected_counts(further.model(), sequences).likelihood - further.likelihood
+    assert gain <= 2e-4 * tokens
+
+
 def test_empty_table_gives_empty_results(spark, docs):
     none = docs([]).checkpoint()
     assert near_dedup.near_duplicates(none).count() == 0
