@@ -63,8 +63,8 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into sequences of 2,048 words, copies apart."""
-    return packing.pack_documents(_read(spark, data_dir, "documents").select("doc_id", "source", "text")).drop("text")
+    """Documents packed into sequences of 2,048 words, copies apart, with their texts."""
+    return packing.pack_documents(_read(spark, data_dir, "documents").select("doc_id", "source", "text"), with_text=True)
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from ledgerline.llm import hidden_markov, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
+from ledgerline.llm import hidden_markov, jobs, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
 from ledgerline.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -133,6 +133,13 @@ def test_sequences_hold_every_word_once_and_no_copies_together(corpus):
     assert all(sorted(taken[i]) == list(range(len(w))) for i, w in words.items())
 
 
+def test_training_sequences_come_with_their_texts(spark, docs, tmp_path):
+    texts = _texts(20)
+    docs([(i, t, "s") for i, t in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = jobs.pack_training_sequences(spark, str(tmp_path)).collect()
+    assert sorted(t for r in packed for t in r["text"].split("\n\n")) == sorted(texts)
+
+
 def test_long_tokens_are_candidates_whatever_their_digits():
     # Keys made up for the test.
     tokens = ["kQzWvTbNcXrLpMdFgHjKsYtR", "kQzWvTb4cXrLpMdFg7jKsYtR", "90817263544536271809"]
