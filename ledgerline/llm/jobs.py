@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import html_extract, language_id, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding, topk_search
+from ledgerline.llm import (
+    byte_pairs, html_extract, language_id, lm_scoring, merkle, mixing, near_dedup, packing, quality_rules, resampling, secret_scan,
+    sharding, topk_search)
 from ledgerline.llm.text import words
 from ledgerline.session import shared_dir
 
@@ -91,3 +95,37 @@ def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, with texts of known language as the model's examples."""
     labelled = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return language_id.identify_languages(_read(spark, data_dir, "pages"), labelled)
+
+
+def encode_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them.
+
+    ``ranks_file`` defaults to a vocabulary for many languages in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    vocabulary = byte_pairs.Vocabulary.read(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode_texts(_read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return byte_pairs.decode_ids(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of one document in twenty, those most like the benchmark's texts first."""
+    return resampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, with a trial of its proofs.
+
+    In one document of three, capitals are made small before the proof is checked; the proof
+    holds only where that changes nothing.
+    """
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    chosen = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 0
+    found = F.when(chosen, merkle.leaf_digest(text=small)).otherwise(merkle.leaf_digest())
+    manifest = merkle.build_manifest(_read(spark, data_dir, "documents"), carried={"found": found})
+    beside = F.array_join(F.transform("steps", lambda step: F.concat(step["left"], step["right"])), "")
+    return (manifest.withColumn("folded_root", merkle.fold(F.col("found"), F.col("steps")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -56,3 +56,15 @@ def running_total(df: DataFrame, value: Column, groups: list[str], position: Col
     total = F.col(_OFFSET) + F.coalesce(F.sum(value).over(within), F.lit(0))
     return (cut.join(offsets, same).withColumn(name, total)
             .drop(_RANGE, "__r", _OFFSET, *[f"__g{i}" for i in range(len(groups))]))
+
+
+def numbered(rows: DataFrame, order: list[str | Column], groups: list[str] | None = None, name: str = "number") -> DataFrame:
+    """``rows`` with ``name``: each row's place, from 0, in its group by ``order``.
+
+    Rows are dealt to ranges of the order and stored, so that a hot group lies in many ranges;
+    a window numbers the rows of one range, and the sizes of earlier ranges are added.
+    """
+    groups = groups or []
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionByRange(ranges, *groups, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    return running_total(dealt, F.lit(1), groups, (F.col("__part") + 0.5) / ranges, order, ranges, name).drop("__part")
