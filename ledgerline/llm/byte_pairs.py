@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 #: How texts are split before any merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose distinct words are merged together.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 _SHIFT, _NONE = 32, np.iinfo(np.int64).max
 
 
@@ -159,6 +159,7 @@ class Vocabulary:
         found = [pattern.findall(text) for text in texts]
         ends = np.cumsum([len(words) for words in found])
         coded = pa.array(chain.from_iterable(found), pa.large_string()).dictionary_encode()
+        del found  # much larger than its coded form
         if not len(coded):
             return [np.empty(0, dtype=np.uint32) for _ in texts]
         words = coded.dictionary
@@ -183,43 +184,42 @@ def _blocks(texts: pa.Array, limit: int) -> Iterator[list[str]]:
     yield held
 
 
-def _extended(rows: DataFrame, name: str) -> T.StructType:
-    return T.StructType([*rows.schema.fields, T.StructField(name, T.BinaryType(), False)])
+def _replaced(rows: DataFrame, old: str, name: str, convert: Callable[[pa.Array], list[bytes]]) -> DataFrame:
+    """``rows`` with the binary column ``name`` in place of ``old``."""
+    kept = rows.drop(old, name)
+    others = kept.columns
+
+    def replaced(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            made = pa.array(convert(part.column(len(others))), pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[:len(others)], made], names=[*others, name])
+
+    return rows.select(*others, old).mapInArrow(replaced, T.StructType([*kept.schema.fields, T.StructField(name, T.BinaryType(), False)]))
 
 
 def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "ids", split: str = SPLIT,
                  block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``rows`` with the text's token ids as little-endian unsigned 32-bit numbers, the form of token files.
+    """``rows`` with the text's token ids in place of the text.
 
-    Every text is encoded whole; strings that name special tokens are ordinary text.  A null
-    or empty text has no ids.  An existing column called ``name`` is replaced.
+    Ids are little-endian unsigned 32-bit numbers, the form of token files.  Every text is
+    encoded whole; strings that name special tokens are ordinary text.  A null or empty text has
+    no ids.  An existing column called ``name`` is replaced.
     """
-    rows = rows.drop(name)
-    column = rows.columns.index(text)
-
-    def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(texts: pa.Array) -> list[bytes]:
         pattern = regex.compile(split)
-        for part in parts:
-            ids = [x.astype("<u4").tobytes() for block in _blocks(part.column(column), block_chars)
-                   for x in vocabulary.encode(block, pattern)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], names=[*part.schema.names, name])
+        return [ids.astype("<u4").tobytes() for block in _blocks(texts, block_chars) for ids in vocabulary.encode(block, pattern)]
 
-    return rows.mapInArrow(encoded, _extended(rows, name))
+    return _replaced(rows, text, name, encoded)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: str = "decoded") -> DataFrame:
-    """``rows`` with the bytes that the token ids stand for; null ids give none.
+    """``rows`` with the bytes that the token ids stand for in place of the ids; null ids give none.
 
     The bytes of a whole text are valid UTF-8; those of a cut sequence may not be.  An existing
     column called ``name`` is replaced.
     """
-    rows = rows.drop(name)
-    column = rows.columns.index(ids)
-
-    def decoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(column: pa.Array) -> list[bytes]:
         token = vocabulary.tokens.__getitem__
-        for part in parts:
-            data = [b"".join(map(token, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())) for x in part.column(column)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], names=[*part.schema.names, name])
+        return [b"".join(map(token, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())) for x in column]
 
-    return rows.mapInArrow(decoded, _extended(rows, name))
+    return _replaced(rows, ids, name, decoded)

@@ -104,10 +104,9 @@ def encode_documents(spark: SparkSession, data_dir: str, ranks_file: str | None
     variable TOKENIZER_DIR names.
     """
     vocabulary = byte_pairs.Vocabulary.read(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_pairs.encode_texts(_read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return byte_pairs.decode_ids(encoded, vocabulary).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode_texts(_read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    counted = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_ids(counted, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
