@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Times are computed zone-independently, but a
 # UTC session keeps displayed instants unambiguous.
@@ -62,3 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run's outputs."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as a Parquet table in the cluster's shared folder, which later reads can prune."""
+    spark = rows.sparkSession
+    path = new_run_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
