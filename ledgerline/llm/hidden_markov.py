@@ -62,17 +62,19 @@ class Packed:
         self.symbols[self.place] = np.concatenate([sequences[i] for i in self.order])
 
     def forward(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
-        """State probabilities given the symbols so far, and each symbol's probability given the earlier ones."""
+        """State probabilities given the symbols so far, and each symbol's probability given the earlier ones.
+
+        Both have the precision of the model's arrays.
+        """
         seen = model.emit[self.symbols]
-        scale = np.empty(len(seen))
+        scale, ones = np.empty(len(seen), dtype=seen.dtype), np.ones(seen.shape[1], dtype=seen.dtype)
         now = np.tile(model.start, (self.active[0], 1))
-        for t, n in enumerate(self.active):
-            rows = slice(self.first[t], self.first[t] + n)
-            if t:
-                now = now[:n] @ model.move
-            now = np.multiply(now, seen[rows], out=seen[rows])
-            scale[rows] = now.sum(axis=1)
-            now /= scale[rows, None]
+        for t, (first, n) in enumerate(zip(self.first.tolist(), self.active.tolist())):
+            rows = seen[first:first + n]
+            rows *= now[:n] @ model.move if t else now
+            np.matmul(rows, ones, out=scale[first:first + n])
+            rows /= scale[first:first + n, None]
+            now = rows
         return seen, scale
 
 
@@ -86,23 +88,24 @@ def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> Counts:
-    """One Baum-Welch expectation step over non-empty sequences."""
+    """One Baum-Welch expectation step over non-empty sequences, in single precision but for the sums."""
+    model = Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))
     packed = Packed(sequences)
-    alpha, scale = packed.forward(model)
-    emitted = model.emit[packed.symbols]
-    move = np.zeros_like(model.move)
-    after = np.ones((0, len(model.start)))
-    for t in range(len(packed.active) - 1, -1, -1):
-        n, rows = packed.active[t], slice(packed.first[t], packed.first[t] + packed.active[t])
-        now = np.ones((n, len(model.start)))
-        if len(after):
-            move += alpha[rows][: len(after)].T @ after
-            now[: len(after)] = after @ model.move.T
-        after = emitted[rows] * now / scale[rows, None]
-        alpha[rows] *= now
-    emit = np.stack([np.bincount(packed.symbols, weights=alpha[:, k], minlength=len(model.emit))
-                     for k in range(alpha.shape[1])], axis=1)
-    return Counts(alpha[: packed.active[0]].sum(axis=0), move * model.move, emit, float(np.log(scale).sum()))
+    visits, scale = packed.forward(model)
+    ahead = model.emit[packed.symbols]  # becomes each symbol's and all later ones' probability by state
+    ahead /= scale[:, None]
+    move, back = np.zeros(model.move.shape), np.ascontiguousarray(model.move.T)
+    first, active = packed.first.tolist(), packed.active.tolist()
+    for t in range(len(active) - 2, -1, -1):
+        n = active[t + 1]
+        later, mine = ahead[first[t + 1]:first[t + 1] + n], visits[first[t]:first[t] + n]
+        move += mine.T @ later
+        after = later @ back
+        mine *= after
+        ahead[first[t]:first[t] + n] *= after
+    emit = np.stack([np.bincount(packed.symbols, weights=visits[:, k], minlength=len(model.emit))
+                     for k in range(visits.shape[1])], axis=1)
+    return Counts(visits[:active[0]].sum(axis=0, dtype=np.float64), move * model.move, emit, float(np.log(scale).sum(dtype=np.float64)))
 
 
 def batches(sequences: list[np.ndarray], symbols: int = 1_000_000) -> list[list[int]]:

@@ -5,9 +5,10 @@ others go by their last letters.  Latent states emit classes, and a class emits
 their counts in the training texts.  Baum-Welch counts are gathered in every partition and
 added up, round after round over all training texts until the likelihood settles; scaled forward recursion then gives the exact likelihood of each text.
 
-The vocabulary grows with the corpus, so no task ever holds it all.  Texts are dealt to
-blocks; the distinct words of a block are joined with the word counts, and each block is
-scored with its own dictionary.
+The vocabulary grows with the corpus, so no task ever holds it all.  Each text is hashed once,
+in blocks that list their own distinct words and hold texts as places in that list.  The blocks'
+lists are joined with the word counts, and what the model needs of a text - its classes - is
+stored for the rounds of training and the final score.
 """
 
 from __future__ import annotations
@@ -17,17 +18,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerline.llm.hidden_markov import Counts, Model, batches, expected_counts, log10_likelihoods, random_model
 from ledgerline.llm.shingles import mixed, word_bounds, word_hashes
+from ledgerline.session import stored
 
 STATES, FREQUENT, ENDINGS = 8, 2048, 2048
 CLASSES = FREQUENT + ENDINGS + 1
 _END_CLASS = CLASSES - 1
 #: Stands for the end of a text among the word hashes.
 END = np.int64(-1)
+_CLASSED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                      ("base_score", pa.float64()), ("inside", pa.float64()), ("classes", pa.binary())])
 
 
 def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -43,29 +50,49 @@ def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.append(word_hashes(data).view(np.int64), END), np.append(group, _END_CLASS).astype(np.int32)
 
 
-def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of each few million words."""
-    def counted(held: list) -> pa.RecordBatch:
-        words, groups = (np.concatenate(x) for x in zip(*held))
-        word, first, n = np.unique(words, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(groups[first]), pa.array(n)], names=["word", "class", "n"])
+def _planes(places: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: first all lowest bytes.  The higher ones are mostly 0 and compress well."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    held, room = [], 4_000_000
-    for part in parts:
-        for text in part.column("text"):
-            held.append(_words(text.as_py()))
-            room -= len(held[-1][0])
-            if room <= 0:
-                yield counted(held)
-                held, room = [], 4_000_000
-    if held:
-        yield counted(held)
 
+def _places(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` (hash), ``class`` by ending, and ``n``, over all training texts."""
-    return (training.select("text").mapInArrow(_count, "word long, class int, n long")
-            .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
+
+def _code(block_tokens: int):
+    """Texts as places in their block's list of words, and one further row for the list.
+
+    The list names each word's hash, its class by ending and its count in the training texts.
+    Common words come first.
+    """
+    def block(number: int, held: list) -> pa.RecordBatch:
+        ids, outside, words, groups = zip(*held)
+        word, first, which = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+        length = [len(w) for w in words]
+        order = np.argsort(-np.bincount(which), kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        training = np.bincount(which[np.repeat(~np.array(outside, dtype=bool), length)], minlength=len(word))
+        texts = [_planes(p) for p in np.split(place[which], np.cumsum(length)[:-1])]
+        none = [None] * len(texts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * (len(texts) + 1), pa.int64()), pa.array([*ids, None], pa.int64()), pa.array([*outside, None], pa.bool_()),
+             pa.array([*texts, None], pa.binary()), pa.array([*none, word[order]], pa.list_(pa.int64())),
+             pa.array([*none, np.concatenate(groups)[first][order]], pa.list_(pa.int32())), pa.array([*none, training[order]], pa.list_(pa.int64()))],
+            names=["block", "doc_id", "held_out", "places", "word", "class", "n"])
+
+    def code(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, room = TaskContext.get().partitionId() << 32, [], block_tokens
+        for part in parts:
+            for i, text, outside in zip(*(part.column(c) for c in ("doc_id", "text", "held_out"))):
+                held.append((i.as_py(), outside.as_py(), *_words(text.as_py())))
+                room -= len(held[-1][2])
+                if room <= 0:
+                    yield block(number, held)
+                    number, held, room = number + 1, [], block_tokens
+        if held:
+            yield block(number, held)
+    return code
 
 
 @dataclass
@@ -76,12 +103,12 @@ class Vocabulary:
     total: np.ndarray
     types: np.ndarray
 
-    def classes(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and classes of a text's tokens."""
-        word, group = _words(text)
-        at = np.minimum(np.searchsorted(self.frequent, word), max(0, len(self.frequent) - 1))
-        own = self.frequent[at] == word if len(self.frequent) else np.zeros(len(word), dtype=bool)
-        return word, np.where(own, at, group)
+    def classes(self, word: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Classes of words given by hash and class by ending."""
+        if not len(self.frequent):
+            return group
+        at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == word, at, group)
 
     def within_class(self, group: np.ndarray, count: np.ndarray) -> np.ndarray:
         """A word's probability in its class, which leaves room for one unseen word."""
@@ -105,14 +132,41 @@ def build_vocabulary(counts: DataFrame, tokens: int) -> Vocabulary:
     return Vocabulary(np.array(sorted(w for w, _, _ in top), dtype=np.int64), total, types)
 
 
-def _classed(vocabulary: Vocabulary):
-    """Every text's classes, two bytes each."""
-    def classed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            yield pa.RecordBatch.from_arrays([pa.array(
-                [vocabulary.classes(text.as_py())[1].astype(np.uint16).tobytes() for text in part.column("text")], pa.binary())],
-                names=["classes"])
-    return classed
+def _classify(vocabulary: Vocabulary, tokens: int, types: int):
+    """A block's texts as classes, two bytes each, with all that depends on word counts alone."""
+    def classify(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        listed = texts.filter(pc.is_null(texts.column("places")))
+        texts = texts.filter(pc.is_valid(texts.column("places")))
+        word, group = (listed.column(c).combine_chunks().flatten().to_numpy() for c in ("word", "class"))
+        count = np.zeros(len(word), dtype=np.int64)
+        count[counts.column("place").to_numpy()] = counts.column("total").to_numpy()
+        group = vocabulary.classes(word, group)
+        base, inside = np.log10((count + 1) / (tokens + types + 1)), np.log10(vocabulary.within_class(group, count))
+        rows = [(len(p), int((count[p] > 0).sum()), base[p].sum(), inside[p].sum(), group[p].astype("<u2").tobytes())
+                for p in (_places(x.as_py()) for x in texts.column("places"))]
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.table([texts.column("doc_id"), texts.column("held_out"), *map(pa.array, columns)], schema=_CLASSED)
+    return classify
+
+
+def classify_texts(docs: DataFrame, block_tokens: int = 4_000_000) -> tuple[DataFrame, int]:
+    """Every text's classes, counts and ``base_score``, stored, and the number of training tokens.
+
+    ``inside`` is the log10 probability of the text's words given their classes.
+    """
+    coded = stored(docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(
+        _code(block_tokens), "block long, doc_id long, held_out boolean, places binary, word array<long>, class array<int>, n array<long>"), "coded")
+    lists = coded.where("places is null")
+    listed = lists.select("block", F.posexplode(F.arrays_zip("word", "class", "n")).alias("place", "of")).select("block", "place", "of.*")
+    counts = listed.where("n > 0").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")).checkpoint()
+    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    vocabulary = build_vocabulary(counts, tokens)
+    blocks = max(1, lists.count())
+    known = (listed.select("block", "place", "word").join(counts.select("word", F.col("n").alias("total")), "word")
+             .select(F.col("block").alias("in_block"), "place", "total"))
+    classed = (coded.drop("n").repartition(blocks, "block").groupBy("block").cogroup(known.groupBy("in_block"))
+               .applyInArrow(_classify(vocabulary, tokens, types), from_arrow_schema(_CLASSED)))
+    return stored(classed, "classed"), tokens
 
 
 def _expect(model: Model):
@@ -120,7 +174,7 @@ def _expect(model: Model):
     def expect(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STATES + STATES * STATES + CLASSES * STATES + 1)
         for part in parts:
-            sequences = [np.frombuffer(c.as_py(), dtype=np.uint16) for c in part.column("classes")]
+            sequences = [np.frombuffer(c.as_py(), dtype="<u2") for c in part.column("classes")]
             for batch in batches(sequences):
                 c = expected_counts(model, [sequences[i] for i in batch])
                 total += np.concatenate([c.start, c.move.ravel(), c.emit.ravel(), [c.likelihood]])
@@ -129,12 +183,11 @@ def _expect(model: Model):
     return expect
 
 
-def train(training: DataFrame, tokens: int, vocabulary: Vocabulary, settled: float = 1e-4) -> Model:
-    """Baum-Welch over all training texts, which have ``tokens`` tokens.
+def train(sequences: DataFrame, tokens: int, settled: float = 1e-4) -> Model:
+    """Baum-Welch over the ``classes`` of all training texts, which have ``tokens`` tokens.
 
     Rounds go on until one raises the log likelihood by less than ``settled`` a token.
     """
-    sequences = training.select("text").mapInArrow(_classed(vocabulary), "classes binary").checkpoint()
     model, before = random_model(STATES, CLASSES), -np.inf
     while True:
         total = np.zeros(STATES + STATES * STATES + CLASSES * STATES + 1)
@@ -148,41 +201,17 @@ def train(training: DataFrame, tokens: int, vocabulary: Vocabulary, settled: flo
         before = likelihood
 
 
-def _block_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each block in this partition."""
-    held: dict[int, list[np.ndarray]] = {}
-    for part in parts:
-        fresh: dict[int, list[np.ndarray]] = {}
-        for block, text in zip(part.column("block").to_pylist(), part.column("text")):
-            fresh.setdefault(block, []).append(_words(text.as_py())[0])
-        for block, words in fresh.items():
-            held[block] = [np.unique(np.concatenate([*held.get(block, []), *words]))]
-    for block, (words,) in held.items():
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(words)], names=["block", "word"])
-
-
-def _score(model: Model, vocabulary: Vocabulary, tokens: int, types: int):
-    """Scores one block of texts with the counts of its words."""
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        word, count = words.column("word").to_numpy(), words.column("n").to_numpy()
-        order = np.argsort(word)
-        word, count = np.append(word[order], np.iinfo(np.int64).max), np.append(count[order], 0)
-        sequences, known, base, inside = [], [], [], []
-        for text in texts.column("text"):
-            mine, group = vocabulary.classes(text.as_py())
-            at = np.searchsorted(word, mine)
-            c = np.where(word[at] == mine, count[at], 0)
-            sequences.append(group)
-            known.append(int((c > 0).sum()))
-            base.append(np.log10((c + 1) / (tokens + types + 1)).sum())
-            inside.append(np.log10(vocabulary.within_class(group, c)).sum())
-        states = np.zeros(len(sequences))
-        for batch in batches(sequences):
-            states[batch] = log10_likelihoods(model, [sequences[i] for i in batch])
-        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
-                         "n_tokens": pa.array([len(s) for s in sequences], pa.int64()), "n_known": pa.array(known, pa.int64()),
-                         "train_tokens": pa.array([tokens] * len(known), pa.int64()),
-                         "base_score": pa.array(base, pa.float64()), "score": pa.array(states + np.array(inside), pa.float64())})
+def _score(model: Model, tokens: int):
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            sequences = [np.frombuffer(c.as_py(), dtype="<u2") for c in part.column("classes")]
+            states = np.zeros(len(sequences))
+            for batch in batches(sequences):
+                states[batch] = log10_likelihoods(model, [sequences[i] for i in batch])
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")), pa.array([tokens] * len(states), pa.int64()),
+                 part.column("base_score"), pa.array(states + part.column("inside").to_numpy())],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return score
 
 
@@ -193,16 +222,7 @@ def score_texts(docs: DataFrame, block_tokens: int = 4_000_000) -> DataFrame:
     under add-one smoothed word counts, ``score`` that under the model.  A null text is an empty
     one, which still has its end as a token.  Without training rows every word is unseen.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", "held_out")
-    training = docs.where(~F.col("held_out"))
-    counts = word_counts(training).checkpoint()
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = build_vocabulary(counts, tokens)
-    model = train(training, tokens, vocabulary)
-    blocks = max(1, -(-tokens // block_tokens))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
-    words = (dealt.select("block", "text").mapInArrow(_block_words, "block long, word long")
-             .join(counts.select("word", "n"), "word"))
-    return dealt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _score(model, vocabulary, tokens, types),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    classed, tokens = classify_texts(docs, block_tokens)
+    model = train(classed.where("not held_out").select("classes"), tokens)
+    return classed.mapInArrow(_score(model, tokens), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                                     "train_tokens long, base_score double, score double")

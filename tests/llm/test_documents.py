@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -197,17 +200,50 @@ def test_model_beats_word_counts_on_held_out_texts(spark, docs):
     assert {r["n_tokens"] for r in scored if r["doc_id"] >= 200} == {1}
 
 
+def test_word_counts_and_base_scores_match_a_plain_count(spark, corpus):
+    rows, table = corpus
+    # Few tokens to a block, so that most words lie in several blocks.
+    scored = lm_scoring.score_texts(table.selectExpr("doc_id", "text", "doc_id % 4 = 1 as held_out"), block_tokens=500).collect()
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t, _ in rows}
+    count = Counter(w for i, words in tokens.items() if i % 4 != 1 for w in words)
+    n, v = sum(count.values()), len(count)
+    assert len(scored) == len(rows)
+    for r in scored:
+        words = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in count for w in words), n)
+        assert r["base_score"] == pytest.approx(sum(math.log10((count[w] + 1) / (n + v + 1)) for w in words))
+
+
+def test_expected_counts_match_all_paths():
+    model = hidden_markov.random_model(3, 5, seed=1)
+    sequences = [np.array(s) for s in ([0, 4, 2, 2], [3], [1, 1, 0])]
+    start, move, emit, likelihood = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3)), 0.0
+    for s in sequences:
+        paths = list(product(range(3), repeat=len(s)))
+        chance = [model.start[p[0]] * math.prod(model.emit[x, k] for x, k in zip(s, p))
+                  * math.prod(model.move[a, b] for a, b in zip(p, p[1:])) for p in paths]
+        likelihood += math.log(sum(chance))
+        for p, share in zip(paths, np.array(chance) / sum(chance)):
+            start[p[0]] += share
+            for a, b in zip(p, p[1:]):
+                move[a, b] += share
+            for x, k in zip(s, p):
+                emit[x, k] += share
+    found = hidden_markov.expected_counts(model, sequences)
+    for mine, plain in ((found.start, start), (found.move, move), (found.emit, emit), (found.likelihood, likelihood)):
+        assert np.allclose(mine, plain, rtol=1e-4, atol=1e-5)
+    assert np.allclose(hidden_markov.log10_likelihoods(model, sequences).sum() * math.log(10), likelihood)
+
+
 def test_training_goes_on_until_all_texts_have_settled(spark, docs):
     rng = random.Random(3)
     # A made-up corpus in which one text in 100 has a language of its own.
     words = [[key + "".join(rng.choice("aeiou") for _ in range(3)) + ending for key in "bcdfgklmn"] for ending in ("ka", "to")]
     texts = [" ".join(rng.choice(words[i % 100 == 0]) for _ in range(20)) for i in range(3000)]
-    training = docs([(i, t, "s") for i, t in enumerate(texts)]).checkpoint()
-    counts = lm_scoring.word_counts(training).checkpoint()
-    tokens = 21 * len(texts)
-    vocabulary = lm_scoring.build_vocabulary(counts, tokens)
-    model = lm_scoring.train(training, tokens, vocabulary)
-    sequences = [vocabulary.classes(t)[1] for t in texts]
+    classed, tokens = lm_scoring.classify_texts(docs([(i, t, "s") for i, t in enumerate(texts)]).selectExpr("*", "false as held_out"))
+    assert tokens == 21 * len(texts)
+    model = lm_scoring.train(classed.select("classes"), tokens)
+    sequences = [np.frombuffer(r["classes"], dtype="<u2") for r in classed.select("classes").collect()]
     further = hidden_markov.expected_counts(model, sequences)
     gain = hidden_markov.expected_counts(further.model(), sequences).likelihood - further.likelihood
     assert gain <= 2e-4 * tokens
