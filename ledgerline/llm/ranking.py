@@ -62,9 +62,10 @@ def numbered(rows: DataFrame, order: list[str | Column], groups: list[str] | Non
     """``rows`` with ``name``: each row's place, from 0, in its group by ``order``.
 
     Rows are dealt to ranges of the order and stored, so that a hot group lies in many ranges;
-    a window numbers the rows of one range, and the sizes of earlier ranges are added.
+    a window numbers the rows of one range, and the sizes of earlier ranges are added.  They are
+    stored before, too, as dealing by range reads them twice.
     """
     groups = groups or []
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartitionByRange(ranges, *groups, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    dealt = rows.checkpoint().repartitionByRange(ranges, *groups, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
     return running_total(dealt, F.lit(1), groups, (F.col("__part") + 0.5) / ranges, order, ranges, name).drop("__part")
