@@ -3,8 +3,10 @@
 Every component of the candidate vectors is a list sorted by value.  A query reads the
 lists from their favourable ends, all to the same depth.  What has been read of a
 candidate, plus the worst and the best that each unread component can still be, gives its
-score a lower and an upper bound.  Reading stops once few candidates' upper bounds reach the
-k-th best lower bound; only their scores are then completed.
+score a lower and an upper bound.  A candidate whose upper bound stays below the k-th best lower
+bound is an outsider.  A query reads on until all but a few candidates are outsiders; only the
+scores of those few are then completed.  Where the bounds exclude too little, as on vectors without
+structure, a query reads its lists to the end.
 
 Both tables are cut into blocks.  Blocks of candidates are dealt to as many parts as there are,
 and every part gets all blocks of queries, one at a time, so memory stays bounded at any size.  Each meeting returns its k best,
@@ -21,8 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
-#: Parts of each list read before the bounds are checked.
-DEPTHS = (0.5,)
+#: Parts of each list after which a query checks its bounds; it may then read to the end.
+DEPTHS = (1 / 16, 1 / 8, 1 / 4, 1 / 2)
+#: Candidates for each place among the best at which a query stops reading.
+FEW = 4
 _BLOCKS = "width int, ids binary, vectors binary"
 
 
@@ -53,23 +57,32 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(width, rows)
 
 
+def read_lists(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which candidates (rows) may be among each query's (columns) best, and the part of the lists it has read."""
+    lists = np.sort(vectors, axis=0)
+    last = len(vectors) - 1
+    alive, read = np.ones((len(vectors), len(queries)), dtype=bool), np.ones(len(queries))
+    reading = np.arange(len(queries))
+    for depth in DEPTHS if len(vectors) > FEW * (k + 1) else ():
+        up, down = np.maximum(queries[reading], 0).T, np.minimum(queries[reading], 0).T
+        top, bottom = lists[last - int(last * depth)], lists[int(last * depth)]
+        # Read values count as they are; unread ones lie between the list's far end and the reading point.
+        lower = np.where(vectors >= top, vectors, lists[0]) @ up + np.where(vectors <= bottom, vectors, lists[last]) @ down
+        upper = np.maximum(vectors, top) @ up + np.minimum(vectors, bottom) @ down
+        # One place more than asked for, since the query itself may be a candidate.
+        alive[:, reading] &= upper >= np.partition(lower, last - k, axis=0)[last - k]
+        few = alive[:, reading].sum(axis=0) <= FEW * (k + 1)
+        read[reading[few]] = depth
+        reading = reading[~few]
+        if not len(reading):
+            break
+    return alive, read
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                   k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the ids and scores of its k best candidates, ties to smaller ids."""
-    lists = np.sort(vectors, axis=0)
-    last = len(vectors) - 1
-    up, down = np.maximum(queries, 0).T, np.minimum(queries, 0).T
-    floor = lists[0] @ up + lists[last] @ down
-    alive = np.ones((len(vectors), len(queries)), dtype=bool)
-    if len(vectors) > 4 * k:
-        for depth in DEPTHS:
-            top, bottom = lists[last - int(last * depth)], lists[int(last * depth)]
-            # Read values count as they are; unread ones lie between the list's far end and the reading point.
-            seen_up, seen_down = np.where(vectors >= top, vectors, lists[0]), np.where(vectors <= bottom, vectors, lists[last])
-            lower = seen_up @ up + seen_down @ down
-            upper = np.maximum(vectors, top) @ up + np.minimum(vectors, bottom) @ down
-            bar = np.maximum(np.partition(lower, len(lower) - k - 1, axis=0)[len(lower) - k - 1], floor)
-            alive &= upper >= bar
+    alive, _ = read_lists(queries, vectors, k)
     for j, query in enumerate(queries):
         left = np.flatnonzero(alive[:, j])
         scores, names = vectors[left] @ query, ids[left]

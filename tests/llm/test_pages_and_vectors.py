@@ -48,7 +48,21 @@ def test_page_language_uses_all_evidence(spark):
     assert len(found) == len(rows) and found[0] == "de" and found[50] == "de" and found[51] == "en" and found[52]
 
 
-def test_search_matches_brute_force_with_ties(spark):
+def test_queries_stop_reading_once_outsiders_cannot_qualify():
+    # Made-up topic vectors: each has a few large components and is close to those with the same ones.
+    rng = np.random.default_rng(8)
+    vectors = np.zeros((2000, 64))
+    for row in range(2000):
+        vectors[row, rng.choice(64, 2, replace=False)] = rng.integers(50, 250, 2)
+    alive, read = topk_search.read_lists(vectors[:100], vectors, 5)
+    assert (read < 1).mean() > 0.9 and alive.mean() < 0.05
+    scores = vectors @ vectors[:100].T
+    assert all(alive[np.argsort(-scores[:, q], kind="stable")[:6], q].sum() >= 5 for q in range(100))
+
+
+@pytest.mark.parametrize("block", [37, 4096])
+def test_search_matches_brute_force_with_ties(spark, monkeypatch, block):
+    monkeypatch.setattr(topk_search, "BLOCK", block)
     rng = np.random.default_rng(3)
     vectors = rng.integers(-40, 40, (300, 6)) / 16
     vectors[50:120] = vectors[50]
@@ -74,3 +88,12 @@ def test_forward_recursion_matches_the_sum_over_paths():
             chance *= model.move[path[t - 1], path[t]] * model.emit[sequence[t], path[t]]
         total += chance
     assert log10_likelihoods(model, [sequence, sequence[:1]])[0] == pytest.approx(np.log10(total))
+
+
+def test_tables_without_rows_give_no_results(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    labelled = spark.createDataFrame([], "doc_id long, text string, lang string")
+    vectors = spark.createDataFrame([], "id long, vector array<double>")
+    assert html_extract.extract_main_text(pages).count() == 0
+    assert language_id.identify_languages(pages, labelled).count() == 0
+    assert topk_search.top_k(vectors, vectors).count() == 0
