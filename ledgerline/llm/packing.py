@@ -92,11 +92,12 @@ def _packed(capacity: int, with_text: bool) -> Callable[[tuple, pd.DataFrame], p
         pieces = [(i, at, min(capacity, int(n) - at)) for i, n in enumerate(docs["n_words"]) for at in range(0, int(n), capacity)]
         # The pieces of one document may not meet its copies, but each may stand anywhere else.
         source, cluster = docs["source"].tolist(), docs["cluster"].tolist()
+        texts = [t for text, n in zip(docs["text"], docs["n_words"]) for t in _cut(text, int(n), capacity)] if with_text else []
         rows = []
         for number, items in enumerate(pack([p[2] for p in pieces], [source[p[0]] for p in pieces],
                                             [cluster[p[0]] for p in pieces], capacity)):
             chosen = [pieces[i] for i in items]
-            text = "\n\n".join(_piece(docs["text"][i], at, n) for i, at, n in chosen) if with_text else None
+            text = "\n\n".join(texts[i] for i in items) if with_text else None
             ids = [None if pd.isna(docs["doc_id"][i]) else int(docs["doc_id"][i]) for i, _, _ in chosen]
             rows.append((f"{key[0]}-{number}", sum(p[2] for p in chosen), ids, [p[1] for p in chosen], [p[2] for p in chosen], text))
         return pd.DataFrame(rows, columns=["sequence_id", "n_words", "doc_ids", "first_words", "lengths", "text"])
@@ -104,12 +105,17 @@ def _packed(capacity: int, with_text: bool) -> Callable[[tuple, pd.DataFrame], p
     return packed
 
 
-def _piece(text: str, first: int, length: int) -> str:
-    """Words ``first`` to ``first + length`` of a text, with the blanks between them as they are."""
-    if first == 0 and len(text) < 2 * length:
-        return text.strip(" \t\n\r\x0b\x0c")
-    bounds = [m.span() for i, m in enumerate(_WORD.finditer(text)) if i in (first, first + length - 1)]
-    return text[bounds[0][0]:bounds[-1][1]]
+def _cut(text: str, words: int, capacity: int) -> list[str]:
+    """A text of so many words in pieces of ``capacity`` words, with the blanks between them as they are."""
+    if words <= capacity:
+        return [text.strip(" \t\n\r\x0b\x0c")]
+    starts, ends = [], []
+    for i, word in enumerate(_WORD.finditer(text)):
+        if i % capacity == 0:
+            starts.append(word.start())
+        if i % capacity == capacity - 1 or i == words - 1:
+            ends.append(word.end())
+    return [text[start:end] for start, end in zip(starts, ends)]
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, cluster: str | None = None, with_text: bool = False) -> DataFrame:

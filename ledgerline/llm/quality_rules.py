@@ -79,17 +79,18 @@ def _covered() -> Column:
 def host_records(measured: DataFrame) -> DataFrame:
     """Per ``source`` and fault, the host's failure rate under an empirical beta prior (``rate_`` columns).
 
-    The prior's mean is the hosts' mean rate, and its weight in documents follows
-    from how much the hosts differ: the less they do, the more a host is judged by
-    all.  Hosts that all agree share one rate.
+    The prior's mean is the hosts' mean rate.  Its weight in documents follows from how much
+    the hosts differ beyond what chance does to hosts of their sizes: the less they do, the more a
+    host is judged by all.  Hosts that differ by chance alone share one rate.
     """
     rates = {f: F.avg(F.col(f"fault_{f}").cast("double")) for f in FAULTS}
     hosts = measured.groupBy("source").agg(F.count("*").alias("n_docs"), *[r.alias(f"rate_{f}") for f, r in rates.items()])
-    spread = hosts.agg(*[F.avg(f"rate_{f}").alias(f"m_{f}") for f in FAULTS],
+    spread = hosts.agg(F.avg(1 / F.col("n_docs")).alias("chance"), *[F.avg(f"rate_{f}").alias(f"m_{f}") for f in FAULTS],
                        *[F.var_pop(f"rate_{f}").alias(f"v_{f}") for f in FAULTS]).first()
 
     def shrunk(fault: str) -> Column:
-        mean, variance = spread[f"m_{fault}"] or 0.0, spread[f"v_{fault}"] or 0.0
+        mean = spread[f"m_{fault}"] or 0.0
+        variance = (spread[f"v_{fault}"] or 0.0) - mean * (1 - mean) * (spread["chance"] or 0.0)
         if variance <= 0:
             return F.lit(mean)
         weight = max(1.0, mean * (1 - mean) / variance - 1)

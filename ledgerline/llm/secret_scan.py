@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from heapq import nsmallest
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,8 +35,6 @@ _WORD = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{1,19}(?![A-Za-z0-9+
 _SIGNS = re.compile(r"[+/_.=-]+")
 #: A word in usual case or a number, between signs.
 _PLAIN = re.compile(r"[A-Za-z]?[a-z]{0,18}|[A-Z]{1,19}|[0-9]{1,19}")
-#: Ordinary words, and as many paths, that a text offers as examples.
-EXAMPLES = 8
 #: Symbols of the automata: digits, hexadecimal letters, other small letters, capitals; signs stand for themselves.
 _SYMBOLS = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
                           **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")})
@@ -48,18 +48,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidates(text: str, found: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """All long tokens outside the spans found already."""
-    return [(m.start(), m[0]) for m in _TOKEN.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, _, e, _ in found)]
+    """All long tokens outside the spans found already, which are in order of their starts."""
+    starts, reach = [s for s, *_ in found], list(accumulate((e for _, _, e, _ in found), max, initial=0))
+    return [(m.start(), m[0]) for m in _TOKEN.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
 
 
-def ordinary_examples(text: str, found: list[tuple[int, int, int, str]], tokens: list[tuple[int, str]]) -> list[str]:
-    """Some words (``-word``) and long paths (``/path``) that no credential looks like, chosen by hash.
+def ordinary_examples(text: str, found: list[tuple[int, int, int, str]], tokens: list[tuple[int, str]], number: int) -> list[str]:
+    """Up to ``number`` words (``-word``) and long paths (``/path``) that no credential looks like, chosen by hash.
 
     Between signs they have only words in usual case and numbers, so a random key is not among them.
     """
     def chosen(values: Iterable[str]) -> list[str]:
-        return nsmallest(EXAMPLES, set(values), key=lambda v: (zlib.crc32(v.encode()), v))
+        return nsmallest(number, set(values), key=lambda v: (zlib.crc32(v.encode()), v))
 
     at, outside = 0, []
     for start, _, end, _ in found:
@@ -73,22 +73,25 @@ def ordinary_examples(text: str, found: list[tuple[int, int, int, str]], tokens:
 _LIST = ArrayType(StringType())
 
 
-@F.pandas_udf(StructType([StructField("spans", _LIST), StructField("tokens", _LIST), StructField("ordinary", _LIST)]))
-def _scan(texts: pd.Series) -> pd.DataFrame:
-    spans, tokens, ordinary = [], [], []
-    for text in texts:
-        text = text or ""
-        found = pattern_spans(text)
-        spans.append([f"{k}:{s}:{e}:{value}" for s, k, e, value in found])
-        others = candidates(text, found)
-        tokens.append([f"{s}:{value}" for s, value in others])
-        ordinary.append(ordinary_examples(text, found, others))
-    return pd.DataFrame({"spans": spans, "tokens": tokens, "ordinary": ordinary})
+def scan_texts(docs: DataFrame, examples: int = 8) -> DataFrame:
+    """``docs`` with ``scan``: the patterns' spans, the remaining long tokens and examples of ordinary text.
 
-
-def scan_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``scan``: the patterns' spans, the remaining long tokens and examples of ordinary text."""
-    return docs.withColumn("scan", _scan(F.col("text")))
+    ``examples`` is the number of ordinary words, and of paths, that each text offers for learning
+    what ordinary text looks like; it has no bearing on which tokens are judged.  A column called
+    ``scan`` is replaced.
+    """
+    @F.pandas_udf(StructType([StructField(name, _LIST) for name in ("spans", "tokens", "ordinary")]))
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            text = text or ""
+            found = pattern_spans(text)
+            others = candidates(text, found)
+            rows.append(([f"{k}:{s}:{e}:{value}" for s, k, e, value in found], [f"{s}:{value}" for s, value in others],
+                         ordinary_examples(text, found, others, examples)))
+        return pd.DataFrame(rows, columns=["spans", "tokens", "ordinary"])
+
+    return docs.withColumn("scan", scan(F.col("text")))
 
 
 def learn_formats(scanned: DataFrame, sample: int = 600) -> tuple[list[Automaton], list[Automaton]]:

@@ -11,6 +11,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import hidden_markov, jobs, lm_scoring, mixing, near_dedup, packing, quality_rules, secret_scan, sharding
 from ledgerline.session import shared_dir
@@ -59,6 +60,18 @@ def test_rule_measures_match_a_plain_count(corpus):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_small_hosts_are_judged_by_all_and_large_ones_by_themselves(spark):
+    # Ten large hosts with 0 or 20 % of faulty documents, and 200 hosts with one document, every tenth of them faulty.
+    rows = [(f"large{h}", i % 5 == 0 and h % 2 == 0) for h in range(10) for i in range(200)]
+    rows += [(f"small{h}", h % 10 == 0) for h in range(200)]
+    fault = next(iter(quality_rules.FAULTS))
+    measured = spark.createDataFrame(rows, "source string, fault boolean").select(
+        "source", *[F.col("fault").alias(f"fault_{f}") for f in quality_rules.FAULTS])
+    rate = {r["source"]: r[f"rate_{fault}"] for r in quality_rules.host_records(measured).collect()}
+    assert rate["small0"] < 0.2 and abs(rate["small1"] - 0.1) < 0.05
+    assert rate["large0"] >= 0.1 >= rate["large1"]
+
+
 def _components(rows, percent=75):
     sets = {}
     for i, text, _ in rows:
@@ -277,3 +290,35 @@ def test_mixture_uses_no_row_more_than_twice_without_ids(spark, docs):
     rows = [(None if i % 2 else 7, t, f"s{i % 3}") for i, t in enumerate(_texts(30))]
     mixed = Counter((r["text"], r["source"]) for r in corpus_pipeline.mixture(spark, docs(rows).checkpoint(), "").collect())
     assert set(mixed) <= {(t, s) for _, t, s in rows} and max(mixed.values()) <= 2
+
+
+def test_stages_keep_columns_that_share_a_name_with_measures(spark, corpus):
+    import corpus_pipeline
+
+    _, table = corpus
+    extra = ["size", "scan", "kept", "n_words", "print", "taken", "secrets", "place"]
+    marked = table.selectExpr("*", *[f"concat('{c} of ', doc_id) as {c}" for c in extra])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        marked = stage(spark, marked, "").checkpoint()
+        assert marked.count() and marked.columns == [*table.columns, *extra]
+        assert all(marked.where(f"not ({c} <=> concat('{c} of ', doc_id))").isEmpty() for c in extra)
+
+
+def test_unlike_documents_with_one_id_stay(spark, docs):
+    import corpus_pipeline
+
+    texts = _texts(6)
+    rows = [(1, texts[0], "s"), (1, texts[1], "s"), (2, texts[2], "s"), (None, texts[3], "s"), (None, texts[4], "s"),
+            (1, texts[0], "s"), (3, texts[2] + " more", "s"), (4, "", "s"), (5, None, "s")]
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.near_duplicates(spark, docs(rows).checkpoint(), "").collect()]
+    assert sorted(t or "" for _, t in kept if t not in (texts[2], texts[2] + " more")) == sorted(["", "", texts[0], texts[1], texts[3], texts[4]])
+    assert len(kept) == 7
+
+
+def test_long_texts_are_scanned_and_cut_in_proportion_to_their_length():
+    # A made-up text of keys and words; each word is a token of its own.
+    text = " ".join(f"token={i:020d} {'x' * 20}{i}" for i in range(60_000))
+    found = secret_scan.pattern_spans(text)
+    assert len(secret_scan.candidates(text, found)) == 60_000 == len(found)
+    pieces = packing._cut(text, 120_000, 7)
+    assert " ".join(pieces) == text and len(pieces) == -(-120_000 // 7)
