@@ -18,6 +18,7 @@ from ledgerline.functions.pricing import sum_field
 from ledgerline.functions.time import epoch_seconds, epoch_to_local
 from ledgerline.operators.evolve import conform, unknown_columns
 from ledgerline.operators.joins import with_zone
+from ledgerline.sources.invoices import parse_invoices
 
 
 
@@ -25,20 +26,23 @@ def _local(c: str) -> Column:
     return epoch_to_local(c, "tz")
 
 
-def extract_child(df: DataFrame, field: str, parent_keys: dict[str, str], child_fields: list[str]) -> DataFrame:
+def extract_child(df: DataFrame, field: str, parent_keys: dict[str, str], child_fields: list[str],
+                  position: str | None = None) -> DataFrame:
     """One row per element of a nested list (or per non-null nested object) stamped with parent keys.
 
     ``parent_keys`` maps output names to parent columns; they win over child
-    fields of the same name.  A null or empty list gives no row.
+    fields of the same name.  A null or empty list gives no row.  ``position`` names a
+    column for the element's 0-based place in the list.
     """
     dtype = dict(df.dtypes)[field]
     parents = [F.col(src).alias(dst) for dst, src in parent_keys.items()]
     if dtype.startswith("array"):
-        rows = df.select(*parents, F.explode(field).alias("_child"))
+        place = position or "_place"
+        rows = df.select(*parents, F.posexplode(field).alias(place, "_child")).withColumn(place, F.col(place).cast("int"))
     else:
         rows = df.where(F.col(field).isNotNull()).select(*parents, F.col(field).alias("_child"))
     kept = [f for f in child_fields if f not in parent_keys]
-    return rows.select(*parent_keys, *[F.col(f"_child.{f}").alias(f) for f in kept])
+    return rows.select(*parent_keys, *([position] if position else []), *[F.col(f"_child.{f}").alias(f) for f in kept])
 
 
 # ---------------------------------------------------------------- subscriptions
@@ -225,3 +229,37 @@ def customer_tables(localized: DataFrame) -> dict[str, DataFrame]:
     out = {"customers": raw_customers(localized)}
     out.update({name: fn(localized) for name, fn in CUSTOMER_CHILDREN.items()})
     return out
+
+
+# ---------------------------------------------------------------- invoices
+
+def localize_invoices(elements: DataFrame, zones: DataFrame) -> DataFrame:
+    """Invoice elements typed for raw history, invoice lines still attached; elements without an invoice are left out."""
+    parsed = with_zone(parse_invoices(elements).where("invoice is not null"), zones).drop("record")
+    flat = parsed.select("*", *[F.col(f"invoice.{f}").alias(f) for f in S.INVOICE_FIELDS])
+    return flat.withColumns({
+        "lines": F.transform("invoice.line_items", lambda text: F.from_json(text, S.INVOICE_LINE_JSON)),
+        "updated_epoch": epoch_seconds("updated_at"),
+        **{c: _local(c) for c in ("updated_at", "date", "due_date")},
+        **{c: F.col(c).try_cast("bigint") for c in ("total", "amount_paid", "amount_due", "resource_version")},
+        **{c: F.col(c).try_cast("boolean") for c in ("deleted", "recurring")},
+    })
+
+
+def raw_invoices(localized: DataFrame) -> DataFrame:
+    """Flat raw invoices: one row per list element, with its page and place."""
+    return localized.select(
+        "page_id", "position", "entity", F.col("id").alias("invoice_id"), "customer_id", "subscription_id", "status", "recurring",
+        "currency_code", F.col("date").alias("invoice_date"), "due_date", "updated_at", "updated_epoch", "total", "amount_paid",
+        "amount_due", "deleted", "resource_version", "object", F.size("lines").alias("line_item_count"), "fetched_at")
+
+
+def raw_invoice_lines(localized: DataFrame) -> DataFrame:
+    """One row per invoice line, stamped with its invoice's page, place and keys."""
+    copied = ["customer_id", "subscription_id", "status", "currency_code"]
+    keys = {"page_id": "page_id", "position": "position", "entity": "entity", "invoice_id": "id", **{c: c for c in copied},
+            "invoice_date": "date", "updated_at": "updated_at", "updated_epoch": "updated_epoch"}
+    lines = extract_child(localized, "lines", keys, ["id", "entity_type", "entity_id", "description", "quantity", "amount"], "line_position")
+    first = ["page_id", "position", "line_position"]
+    return lines.select(*first, *[c for c in keys if c not in first], F.col("id").alias("line_id"), "entity_type", "entity_id", "description",
+                        *[F.col(c).try_cast("bigint").alias(c) for c in ("quantity", "amount")])

@@ -10,6 +10,8 @@ into a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,3 +109,36 @@ def earliest_later(versions: DataFrame, value: str, out: str, keys: Sequence[str
     joined = v.join(per_bucket, keys + ["_bucket"], "left")
     joined = joined.withColumn(out, F.least(F.col("_min_inside"), F.col("_min_later")))
     return joined.drop("_bucket", "_min_inside", "_min_later")
+
+
+def as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str]) -> DataFrame:
+    """``events`` with ``columns`` of the newest version of the same keys updated at or before the instant ``at``.
+
+    ``versions`` needs ``updated_epoch`` and ``resource_version``; copies may repeat.  Events without
+    a key, an instant or such a version get nulls.  Events and versions meet in 30-day buckets of
+    time, and a summary with one row per bucket carries the newest earlier version on, so no task
+    holds all versions of a busy key.
+    """
+    keys, names = list(keys), events.columns
+    sound = reduce(and_, [F.col(c).isNotNull() for c in [*keys, at]])
+    version = F.struct("updated_epoch", "resource_version", *[F.col(c).alias(f"_of_{c}") for c in columns])
+    known = versions.select(*keys, F.col("updated_epoch").alias("_at"), version.alias("_version"))
+    asked = events.where(sound).select(*keys, F.col(at).alias("_at"), F.struct(*names).alias("_event"))
+    rows = known.unionByName(asked, allowMissingColumns=True).withColumn("_bucket", F.floor(F.col("_at") / BUCKET_SECONDS))
+    until_now = Window.partitionBy(*keys, "_bucket").orderBy("_at")  # a range: versions of the same second count
+    inside = rows.withColumn("_inside", F.max("_version").over(until_now)).where("_event is not null")
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*keys, "_bucket").agg(F.max("_version").alias("_newest"))
+               .select(*keys, "_bucket", F.max("_newest").over(earlier).alias("_earlier")))
+    found = F.coalesce("_inside", "_earlier")
+    matched = inside.join(carried, [*keys, "_bucket"]).select("_event.*", *[found[f"_of_{c}"].alias(c) for c in columns])
+    return matched.unionByName(events.where(~sound), allowMissingColumns=True)
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], start: str = "start", end: str = "end") -> DataFrame:
+    """The longest unbroken stretches that the half-open spans of each key cover; touching spans are one."""
+    earlier = Window.partitionBy(*keys).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*keys).orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.coalesce(F.col(start) > F.max(end).over(earlier), F.lit(True)).cast("int")
+    return (spans.withColumn("_gap", gap).withColumn("_stretch", F.sum("_gap").over(so_far))
+            .groupBy(*keys, "_stretch").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_stretch"))

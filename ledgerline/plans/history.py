@@ -38,21 +38,24 @@ def localized_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.localize_customers(landed_customers(spark, base_dir), tables.site_zones(spark, base_dir))
 
 
-def empty_raw_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """Every raw table without rows, for its columns."""
+def _empty_raw(spark: SparkSession, name: str) -> DataFrame | None:
+    """The raw subscription or customer table of this name without rows, for its columns."""
     def rows(schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
     zones = rows("entity string, timezone string")
-    return {**N.subscription_tables(N.localize_subscriptions(rows(S.subscription_schema()), zones), rows(S.COUPON_DDL)),
-            **N.customer_tables(N.localize_customers(rows(S.customer_schema()), zones))}
+    if name in ("subscriptions", "coupons", *N.SUBSCRIPTION_CHILDREN):
+        return N.subscription_tables(N.localize_subscriptions(rows(S.subscription_schema()), zones), rows(S.COUPON_DDL))[name]
+    if name in ("customers", *N.CUSTOMER_CHILDREN):
+        return N.customer_tables(N.localize_customers(rows(S.customer_schema()), zones))[name]
+    return None
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table without its batch column; a table that never got a row is empty."""
     path = f"{raw_dir}/{name}"
-    if name in (empty := empty_raw_tables(spark)) and not list_subfolders(spark, path):
-        return empty[name]
+    if not list_subfolders(spark, path) and (empty := _empty_raw(spark, name)) is not None:
+        return empty
     return read_back(spark, path).drop(BATCH_COLUMN)
 
 

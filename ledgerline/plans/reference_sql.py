@@ -821,10 +821,114 @@ SELECT entity, landing_date, CAST(sum(n) AS BIGINT) AS landed_rows, count(*) AS
        count(*) FILTER (WHERE first_date < landing_date) AS seen_before
 FROM f GROUP BY entity, landing_date"""
 
+# ----------------------------------------------------------------- invoices, credits and tenure
+
+NORMALIZE_INVOICES = f"""
+WITH e AS (
+  SELECT entity, page_id, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position, unnest(l) AS e
+  FROM (SELECT entity, page_id, CAST(json_extract(body, '$.list') AS JSON[]) AS l FROM ({PAGES}) WHERE reason IS NULL)),
+x AS (
+  SELECT entity, page_id, position, e, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS line_position, unnest(l) AS n
+  FROM (SELECT *, CAST(json_extract(e, '$.invoice.line_items') AS JSON[]) AS l FROM e))
+SELECT x.page_id, x.position, x.line_position, x.entity, e->>'$.invoice.id' AS invoice_id, e->>'$.invoice.customer_id' AS customer_id,
+       e->>'$.invoice.subscription_id' AS subscription_id, e->>'$.invoice.status' AS status,
+       e->>'$.invoice.currency_code' AS currency_code, {_loc("(e->>'$.invoice.date')")} AS invoice_date,
+       {_loc("(e->>'$.invoice.updated_at')")} AS updated_at, CAST(e->>'$.invoice.updated_at' AS BIGINT) AS updated_epoch,
+       n->>'$.id' AS line_id, n->>'$.entity_type' AS entity_type, n->>'$.entity_id' AS entity_id,
+       n->>'$.description' AS description, CAST(n->>'$.quantity' AS BIGINT) AS quantity, CAST(n->>'$.amount' AS BIGINT) AS amount
+FROM x LEFT JOIN site_zones z ON z.entity = x.entity"""
+
+INVOICE_VERSION_ASOF = f"""
+WITH r AS ({INVOICE_RECORDS}),
+latest AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY entity, id ORDER BY updated_at DESC, resource_version DESC) AS rn,
+                        max(coalesce(deleted, false)) OVER (PARTITION BY entity, id) AS dead FROM r) WHERE rn = 1 AND NOT dead),
+found AS (
+  SELECT i.*, p.resource_version AS version, p.plan_id, p.billing_period, p.billing_period_unit, p.currency_code AS worth_in,
+         p.total_subscription_value AS worth,
+         row_number() OVER (PARTITION BY i.entity, i.id ORDER BY p.updated_epoch DESC NULLS LAST, p.resource_version DESC) AS nth
+  FROM latest i LEFT JOIN ({PRICED}) p
+    ON p.entity = i.entity AND p.id = i.subscription_id AND p.updated_epoch <= i.invoice_date)
+SELECT f.entity, f.id AS invoice_id, f.customer_id, f.subscription_id, f.status, f.currency_code,
+       {_loc('f.invoice_date')} AS invoice_date, f.total, f.version AS resource_version, f.plan_id, f.billing_period,
+       f.billing_period_unit, f.worth AS subscription_value,
+       CASE WHEN f.currency_code = f.worth_in THEN f.total - f.worth END AS difference
+FROM found f LEFT JOIN site_zones z ON z.entity = f.entity WHERE nth = 1"""
+
+CREDIT_ALLOCATION = f"""
+WITH months AS ({_months(FIRST, LAST)}), r AS ({INVOICE_RECORDS}),
+owed AS (
+  SELECT * FROM (
+    SELECT mo.month, r.*, {_loc('r.due_date')} AS due,
+           row_number() OVER (PARTITION BY mo.month, r.entity, r.id ORDER BY r.updated_at DESC, r.resource_version DESC) AS rn
+    FROM r LEFT JOIN site_zones z ON z.entity = r.entity JOIN months mo ON {_loc('r.updated_at')} < mo.m_to)
+  WHERE rn = 1 AND amount_due > 0 AND status IS DISTINCT FROM 'voided' AND deleted IS DISTINCT FROM true),
+customers AS (
+  SELECT * FROM (
+    SELECT mo.month, c.*, row_number() OVER (PARTITION BY mo.month, c.entity, c.id
+                                             ORDER BY c.updated_at DESC, c.resource_version DESC) AS rn
+    FROM customer_feed c LEFT JOIN site_zones z ON z.entity = c.entity JOIN months mo ON {_loc('c.updated_at')} < mo.m_to)
+  WHERE rn = 1),
+credits AS (
+  SELECT month, entity, id AS customer_id, b.currency_code,
+         sum(coalesce(b.promotional_credits, 0) + coalesce(b.refundable_credits, 0) + coalesce(b.excess_payments, 0)) AS credit
+  FROM (SELECT month, entity, id, unnest(list_distinct(balances)) AS b FROM customers) GROUP BY ALL),
+due AS (
+  SELECT o.*, greatest(0, coalesce(c.credit, 0)) AS credit,
+         coalesce(sum(o.amount_due) OVER (PARTITION BY o.month, o.entity, o.customer_id, o.currency_code
+                                          ORDER BY o.due NULLS LAST, o.id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM owed o LEFT JOIN credits c USING (month, entity, customer_id, currency_code)),
+paid AS (SELECT *, CAST(greatest(0, least(amount_due, credit - before)) AS BIGINT) AS credit_applied FROM due)
+SELECT month, entity, id AS invoice_id, customer_id, currency_code, due AS due_date, amount_due, credit_applied,
+       amount_due - credit_applied AS amount_left FROM paid"""
+
+SERVICE_SPELLS = f"""
+WITH v AS (
+  SELECT *, lead(updated_at) OVER (PARTITION BY entity, id ORDER BY updated_at, resource_version) AS nxt
+  FROM (SELECT DISTINCT ON (entity, id, resource_version) * FROM subscription_feed
+        ORDER BY entity, id, resource_version, landed_at DESC)),
+spans AS (
+  SELECT entity, customer_id, id, greatest(updated_at, current_term_start) AS s,
+         CASE WHEN nxt IS NULL THEN current_term_end ELSE least(current_term_end, nxt) END AS e
+  FROM v WHERE status IN ('active', 'non_renewing') AND deleted IS DISTINCT FROM true
+    AND abs(current_term_start) <= 9223372036 AND abs(current_term_end) <= 9223372036),
+marked AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY entity, customer_id ORDER BY s, e
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS fresh
+  FROM spans WHERE s < e),
+numbered AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY entity, customer_id ORDER BY s, e
+                                                         ROWS UNBOUNDED PRECEDING) AS spell FROM marked),
+merged AS (SELECT entity, customer_id, spell, min(s) AS s, max(e) AS e, count(DISTINCT id) AS subscriptions FROM numbered GROUP BY ALL)
+SELECT m.entity, m.customer_id, CAST(m.spell AS INTEGER) AS spell, {_loc('m.s')} AS spell_start, {_loc('m.e')} AS spell_end,
+       m.e - m.s AS seconds, m.subscriptions
+FROM merged m LEFT JOIN site_zones z ON z.entity = m.entity"""
+
+CUSTOMER_SURVIVAL = f"""
+WITH s AS (SELECT entity, customer_id, customer_new, customer_churn,
+                  CAST(left(month, 4) AS INTEGER) * 12 + CAST(right(month, 2) AS INTEGER) AS m FROM ({BACKFILL_ROWS})),
+begun AS (SELECT entity, customer_id, min(m) AS first FROM s WHERE customer_new GROUP BY ALL),
+times AS (
+  SELECT entity, customer_id, min(m) FILTER (customer_churn AND m >= first) - first AS churned_at, max(m) - first AS seen
+  FROM s JOIN begun USING (entity, customer_id) GROUP BY entity, customer_id, first),
+ends AS (SELECT entity, coalesce(churned_at, seen) AS months, churned_at IS NOT NULL AS churned FROM times),
+steps AS (SELECT entity, unnest(range(0, max(months) + 1)) AS months FROM ends GROUP BY entity),
+counts AS (
+  SELECT t.entity, t.months, count(*) FILTER (e.months >= t.months) AS at_risk,
+         count(*) FILTER (e.months = t.months AND e.churned) AS churned
+  FROM steps t JOIN ends e ON e.entity = t.entity GROUP BY ALL)
+SELECT entity, CAST(months AS INTEGER) AS months, at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY entity ORDER BY months) AS survival FROM counts"""
+
+
 QUERIES = {
     "customer_cohort_arr": CUSTOMER_COHORT_ARR,
     "arr_restatements": ARR_RESTATEMENTS,
     "refresh_snapshots": REFRESH_SNAPSHOTS,
+    "normalize_invoices": NORMALIZE_INVOICES,
+    "invoice_version_asof": INVOICE_VERSION_ASOF,
+    "credit_allocation": CREDIT_ALLOCATION,
+    "service_spells": SERVICE_SPELLS,
+    "customer_survival": CUSTOMER_SURVIVAL,
     "receivables_aging_month": RECEIVABLES_AGING_MONTH,
     "unbilled_subscriptions": UNBILLED_SUBSCRIPTIONS,
     "normalize_subscriptions": NORMALIZE_SUBSCRIPTIONS,

@@ -74,6 +74,7 @@ INVOICE_FIELDS = ["id", "customer_id", "subscription_id", "recurring", "status",
                   "object", "resource_version"]
 INVOICE_ELEMENT_JSON = ("struct<invoice:struct<" + ",".join(f"{f}:string" for f in INVOICE_FIELDS)
                         + ",line_items:array<string>>>")
+INVOICE_LINE_JSON = "struct<id:string,entity_type:string,entity_id:string,description:string,quantity:string,amount:string>"
 
 # Epoch columns that become local wall-clock time in raw history.
 SUBSCRIPTION_EPOCHS = ["current_term_start", "current_term_end", "next_billing_at", "created_at",

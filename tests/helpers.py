@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-from ledgerline.plans import history, ingest, latest, monthly, publish, quality, receivables, reports, restatement, upsert
+from ledgerline.plans import (
+    history, ingest, invoices, latest, monthly, publish, quality, receivables, reports, restatement, tenure, upsert)
 from ledgerline.sources.tables import INPUT_TABLES
 from ledgerline.streaming import ingest as streaming
 
@@ -80,6 +81,11 @@ JOBS = {
     "refresh_snapshots": restatement.refresh_snapshots,
     "receivables_aging_month": receivables.receivables_aging_month,
     "unbilled_subscriptions": receivables.unbilled_subscriptions,
+    "normalize_invoices": invoices.normalize_invoices,
+    "invoice_version_asof": invoices.invoice_version_asof,
+    "credit_allocation": receivables.credit_allocation,
+    "service_spells": tenure.service_spells,
+    "customer_survival": tenure.customer_survival,
     "land_invoices": ingest.land_invoices,
     "daily_ingestion": ingest.daily_ingestion,
     "ingest_incremental": streaming.ingest_incremental,
