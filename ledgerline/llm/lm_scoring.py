@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerline.llm.hidden_markov import Counts, Model, batches, expected_counts, log10_likelihoods, random_model
+from ledgerline.llm.ranking import hashed_share
 from ledgerline.llm.shingles import mixed, word_bounds, word_hashes
 from ledgerline.session import stored
 
 STATES, FREQUENT, ENDINGS = 8, 2048, 2048
 CLASSES = FREQUENT + ENDINGS + 1
 _END_CLASS = CLASSES - 1
+#: Tokens of the texts that give the states their first shape; all texts then train them further.
+START_TOKENS = 2_000_000
 #: Stands for the end of a text among the word hashes.
 END = np.int64(-1)
 _CLASSED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -183,12 +186,12 @@ def _expect(model: Model):
     return expect
 
 
-def train(sequences: DataFrame, tokens: int, settled: float = 1e-4) -> Model:
+def train(sequences: DataFrame, tokens: int, settled: float = 1e-4, start: Model | None = None) -> Model:
     """Baum-Welch over the ``classes`` of all training texts, which have ``tokens`` tokens.
 
     Rounds go on until one raises the log likelihood by less than ``settled`` a token.
     """
-    model, before = random_model(STATES, CLASSES), -np.inf
+    model, before = start or random_model(STATES, CLASSES), -np.inf
     while True:
         total = np.zeros(STATES + STATES * STATES + CLASSES * STATES + 1)
         gathered = sequences.mapInArrow(_expect(model), "place long, value double")
@@ -201,6 +204,16 @@ def train(sequences: DataFrame, tokens: int, settled: float = 1e-4) -> Model:
         before = likelihood
 
 
+def starting_model(sequences: DataFrame, tokens: int, wanted: int = START_TOKENS) -> Model:
+    """A model trained on about ``wanted`` tokens of whole texts chosen by hash.
+
+    From there, training on all texts settles in fewer rounds than from random states.
+    """
+    chosen = sequences.where(hashed_share(F.xxhash64("classes"), wanted // 2, tokens)).repartition(8).checkpoint()
+    size = chosen.agg(F.coalesce(F.sum(F.octet_length("classes")), F.lit(0))).first()[0] // 2
+    return train(chosen, size)
+
+
 def _score(model: Model, tokens: int):
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -223,6 +236,7 @@ def score_texts(docs: DataFrame, block_tokens: int = 4_000_000) -> DataFrame:
     one, which still has its end as a token.  Without training rows every word is unseen.
     """
     classed, tokens = classify_texts(docs, block_tokens)
-    model = train(classed.where("not held_out").select("classes"), tokens)
+    training = classed.where("not held_out").select("classes")
+    model = train(training, tokens, start=starting_model(training, tokens))
     return classed.mapInArrow(_score(model, tokens), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                                      "train_tokens long, base_score double, score double")
