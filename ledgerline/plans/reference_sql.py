@@ -903,6 +903,20 @@ SELECT m.entity, m.customer_id, CAST(m.spell AS INTEGER) AS spell, {_loc('m.s')}
        m.e - m.s AS seconds, m.subscriptions
 FROM merged m LEFT JOIN site_zones z ON z.entity = m.entity"""
 
+ARR_CUBE_MONTH = f"""
+WITH s AS ({BACKFILL_ROWS}),
+known AS (
+  SELECT * FROM (
+    SELECT mo.month, c.entity, c.id AS customer_id, c.billing_address.country AS country,
+           row_number() OVER (PARTITION BY mo.month, c.entity, c.id ORDER BY c.updated_at DESC, c.resource_version DESC) AS rn
+    FROM customer_feed c LEFT JOIN site_zones z ON z.entity = c.entity
+    JOIN ({_months(FIRST, LAST)}) mo ON {_loc('c.updated_at')} < mo.m_to) WHERE rn = 1)
+SELECT s.month, s.entity, k.country, s.plan_id, grouping(s.entity) = 1 AS all_entities, grouping(k.country) = 1 AS all_countries,
+       grouping(s.plan_id) = 1 AS all_plans, count(*) AS subscriptions, count(DISTINCT (s.entity, s.customer_id)) AS customers,
+       coalesce(sum(s.ARR_EUR), 0) AS arr_eur
+FROM s LEFT JOIN known k ON k.month = s.month AND k.entity = s.entity AND k.customer_id = s.customer_id
+WHERE s.status IN ('active', 'non_renewing') GROUP BY s.month, CUBE (s.entity, k.country, s.plan_id)"""
+
 CUSTOMER_SURVIVAL = f"""
 WITH s AS (SELECT entity, customer_id, customer_new, customer_churn,
                   CAST(left(month, 4) AS INTEGER) * 12 + CAST(right(month, 2) AS INTEGER) AS m FROM ({BACKFILL_ROWS})),
@@ -929,6 +943,7 @@ QUERIES = {
     "credit_allocation": CREDIT_ALLOCATION,
     "service_spells": SERVICE_SPELLS,
     "customer_survival": CUSTOMER_SURVIVAL,
+    "arr_cube_month": ARR_CUBE_MONTH,
     "receivables_aging_month": RECEIVABLES_AGING_MONTH,
     "unbilled_subscriptions": UNBILLED_SUBSCRIPTIONS,
     "normalize_subscriptions": NORMALIZE_SUBSCRIPTIONS,

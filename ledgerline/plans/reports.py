@@ -7,13 +7,16 @@ Money is in EUR cents unless noted; sums skip rows without a rate.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.pricing import REVENUE_STATUSES
-from ledgerline.functions.time import month_text_ordinal
+from ledgerline.functions.time import month_text_ordinal, ordinal_to_month
 from ledgerline.operators import rates as R
-from ledgerline.plans.monthly import (DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, comparison_frame,
+from ledgerline.operators.snapshot import monthly_state
+from ledgerline.plans.monthly import (DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, comparison_frame, customers_until,
                                       priced_until, snapshot_frame)
 
 TOP_CUSTOMERS = 10
@@ -319,3 +322,28 @@ def customer_cohort_arr(spark: SparkSession, base_dir: str, first_month: str = D
     cohorts = monthly.withColumn("joined", joined).where(F.col("paying") & (F.col("month") >= first_month))
     return cohorts.groupBy("month", F.when(F.col("joined") <= F.col("month"), F.col("joined")).alias("cohort_month")).agg(
         F.count("*").alias("customers"), F.coalesce(F.sum("arr"), F.lit(0.0)).alias("arr_eur"))
+
+
+def arr_cube_month(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,
+                   last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    """ARR per month by site, billing country and plan, with every subtotal in one pass.
+
+    A dimension that is summed over is null and has its flag set, which tells a total from an
+    unknown country.  Rows are first combined per customer and plan, so that the subtotals, which
+    copy each row once for every subset of dimensions, work on far fewer.
+    """
+    first_ord, last_ord = month_text_ordinal(first_month), month_text_ordinal(last_month)
+    customers = customers_until(spark, base_dir, last_ord).select(
+        "entity", "id", "updated_at", "updated_epoch", "resource_version", F.col("billing_address.country").alias("country"))
+    known = monthly_state(customers, ["entity", "id"], first_ord, last_ord).select(
+        ordinal_to_month("month_ord").alias("month"), "entity", F.col("id").alias("customer_id"), "country")
+    sold = (_revenue(snapshot_frame(spark, base_dir, first_month, last_month)).groupBy("month", "entity", "customer_id", "plan_id")
+            .agg(F.count("*").alias("n"), F.sum("ARR_EUR").alias("arr")))
+    rows = sold.join(known, ["month", "entity", "customer_id"], "left").withColumn("customer", F.struct("entity", "customer_id"))
+    month, dimensions = F.col("month"), [F.col("entity"), F.col("country"), F.col("plan_id")]
+    subsets = [[month, *chosen] for n in range(4) for chosen in combinations(dimensions, n)]
+    return rows.groupingSets(subsets, month, *dimensions).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in (
+            ("entity", "all_entities"), ("country", "all_countries"), ("plan_id", "all_plans"))],
+        F.sum("n").alias("subscriptions"), F.countDistinct("customer").alias("customers"),
+        F.coalesce(F.sum("arr"), F.lit(0.0)).alias("arr_eur"))

@@ -86,6 +86,7 @@ JOBS = {
     "credit_allocation": receivables.credit_allocation,
     "service_spells": tenure.service_spells,
     "customer_survival": tenure.customer_survival,
+    "arr_cube_month": reports.arr_cube_month,
     "land_invoices": ingest.land_invoices,
     "daily_ingestion": ingest.daily_ingestion,
     "ingest_incremental": streaming.ingest_incremental,
