@@ -124,7 +124,7 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 0
     found = F.when(chosen, merkle.leaf_digest(text=small)).otherwise(merkle.leaf_digest())
     manifest = merkle.build_manifest(_read(spark, data_dir, "documents"), carried={"found": found})
-    beside = F.array_join(F.transform("steps", lambda step: F.concat(step["left"], step["right"])), "")
+    beside = F.array_join(F.transform("steps", lambda step: merkle.as_text(F.concat(step["left"], step["right"]))), "")
     return (manifest.withColumn("folded_root", merkle.fold(F.col("found"), F.col("steps")))
             .select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))

@@ -23,7 +23,7 @@ WIDTH = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Name of the tree above the partitions; their own names start with a mark.
 _TOP = ""
-_STEPS = "array<struct<left: string, right: string>>"
+_STEPS = "array<struct<left: binary, right: binary>>"
 
 
 def leaf_digest(**replaced: Column) -> Column:
@@ -61,8 +61,8 @@ def _grow(leaves: DataFrame, base: int) -> list[DataFrame]:
 
 def _members(runs: DataFrame) -> DataFrame:
     """One row per node: itself, its parent as ``above``, and its siblings as the only step of ``steps``."""
-    beside = F.struct(F.array_join(F.slice("run.digest", F.lit(1), F.col("pos")), "").alias("left"),
-                      F.array_join(F.slice("run.digest", F.col("pos") + 2, F.lit(WIDTH)), "").alias("right"))
+    beside = F.struct(F.unhex(F.array_join(F.slice("run.digest", F.lit(1), F.col("pos")), "")).alias("left"),
+                      F.unhex(F.array_join(F.slice("run.digest", F.col("pos") + 2, F.lit(WIDTH)), "")).alias("right"))
     own = _node(F.col("tree"), F.col("level"), F.col("col.at"))
     return (runs.select("*", F.posexplode("run"))
             .select(own.alias("node"), F.col("col.digest").alias("digest"), F.col("col.item").alias("item"),
@@ -79,9 +79,14 @@ def _jump(rows: DataFrame, nodes: DataFrame) -> DataFrame:
             .drop("__node", "__above", "__steps"))
 
 
+def as_text(digests: Column) -> Column:
+    """Digests as lowercase hexadecimal text, the form in which they are hashed."""
+    return F.lower(F.hex(digests))
+
+
 def fold(digest: Column, steps: Column) -> Column:
     """The root that follows from a leaf's digest and its proof."""
-    return F.aggregate(steps, digest, lambda below, step: F.sha2(F.concat(step["left"], below, step["right"]), 256))
+    return F.aggregate(steps, digest, lambda below, step: F.sha2(F.concat(as_text(step["left"]), below, as_text(step["right"])), 256))
 
 
 def build_manifest(docs: DataFrame, partition: str = "lang", carried: dict[str, Column] | None = None) -> DataFrame:
@@ -89,8 +94,8 @@ def build_manifest(docs: DataFrame, partition: str = "lang", carried: dict[str,
 
     ``docs`` needs the columns of documents.  Leaves are ordered by ``doc_id`` (null first),
     repeated ids by digest; partitions by their name's bytes, null first.  ``steps`` lists the
-    digests left and right of the path, from the leaf upwards; ``fold`` computes the root from
-    them.  ``carried`` names further text columns to compute from a document and keep.  Other columns are
+    digests left and right of the path, in binary form, from the leaf upwards; ``fold`` computes the
+    root from them.  ``carried`` names further text columns to compute from a document and keep.  Other columns are
     ignored, and an empty table gives an empty manifest.
     """
     carried = carried or {}

@@ -153,7 +153,7 @@ def test_a_single_partition_of_any_size_has_its_top_as_root(spark, n):
     rows = [(i, f"text {i}", "en", None, i) for i in range(n)]
     root, proofs = _manifest(rows)
     found = merkle.build_manifest(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r["doc_id"]: (r["root"], r["subroot"], [tuple(s) for s in r["steps"]]) for r in found} == {
+    assert {r["doc_id"]: (r["root"], r["subroot"], [(s["left"].hex(), s["right"].hex()) for s in r["steps"]]) for r in found} == {
         i: (root, root, steps) for i, (_, steps) in proofs.items()}
 
 
