@@ -25,6 +25,9 @@ CARRIED = ["customer_id", "plan_id", "status", "currency_code", "updated_epoch",
            "current_term_start", "current_term_end", "deleted", "plan_amount", "billing_period",
            "billing_period_unit"]
 
+#: All that pricing reads of a localized version.
+PRICED_FROM = [*VERSION_KEY, *CARRIED, "landed_at", "addons", "coupons"]
+
 PRICED_HISTORY_COLUMNS = ["entity", "id", "resource_version", "customer_id", "status", "currency_code",
                           "updated_epoch", "plan_amount", "billing_period", "billing_period_unit", "coupon_id",
                           "discount_type", "apply_on", "discount_percentage", "discount_amount",

@@ -79,8 +79,10 @@ def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last
             .drop("_upd_ord", "_from_ord", "_to_ord"))
 
 
-#: Parts over which one customer's subscriptions are joined.
+#: Parts over which a large customer's subscriptions are joined.
 CUSTOMER_PARTS = 16
+#: A customer is large in a month if it has more than one in so many of all rows, so fewer than this many are.
+LARGE_CUSTOMERS = 10_000
 
 
 def customer_as_of(customers: DataFrame, first_ord: int, last_ord: int) -> DataFrame:
@@ -117,16 +119,21 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     kept = kept.checkpoint(eager=True)
 
     # What is known of a customer is one row per month: flags over its subscriptions, combined
-    # map-side, and its newest version.  Each such row goes to every part of the customer's
-    # subscriptions, so that a reseller's are dealt over many tasks.
+    # map-side, and its newest version.  A reseller's subscriptions are dealt over many tasks, and
+    # only such a customer's row is repeated for each of them.
     group = ["month_ord", "entity", "customer_id"]
     flags = kept.groupBy(*group).agg(
         F.max(F.col("status").isin(CHURN_STATUSES)).alias("_any_churn"),
         F.max(F.col("status").isin(LIVE_STATUSES)).alias("_any_live"),
-        F.min("started_at").alias("_first_start"))
+        F.min("started_at").alias("_first_start"), F.count("*").alias("_rows")).checkpoint(eager=True)
+    rows = flags.agg(F.sum("_rows")).first()[0] or 0
+    large = F.col("_rows") * LARGE_CUSTOMERS > F.lit(rows)
     known = customer_as_of(customers, first_ord, last_ord).drop("updated_at")
-    flags = flags.join(known, group, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
-    kept = kept.withColumn("_part", F.pmod(F.hash("id"), F.lit(CUSTOMER_PARTS))).join(flags, [*group, "_part"], "left")
+    split = flags.where(large).select(*group, F.lit(CUSTOMER_PARTS).alias("_parts"))
+    flags = flags.join(known, group, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.when(large, CUSTOMER_PARTS - 1).otherwise(0))))
+    part = F.pmod(F.hash("id"), F.coalesce("_parts", F.lit(1)))
+    kept = kept.join(F.broadcast(split), group, "left").withColumn("_part", part).join(flags, [*group, "_part"], "left")
     kept = kept.withColumns({
         "customer_churn": F.coalesce(F.col("_any_churn") & ~F.col("_any_live"), F.lit(False)),
         "customer_new": F.coalesce((F.col("_first_start") >= start) & (F.col("_first_start") < end), F.lit(False)),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.time import epoch_to_local
+from ledgerline.functions.time import epoch_to_local, month_ordinal, month_text_ordinal, ordinal_to_month
 from ledgerline.operators import normalize as N
 from ledgerline.operators.joins import with_zone
 from ledgerline.operators.versions import as_of, newest_per_key
 from ledgerline.plans.ingest import quarantine_new
-from ledgerline.plans.monthly import priced_until
+from ledgerline.plans.monthly import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, priced_until
 from ledgerline.sources import invoices as INV
 from ledgerline.sources import tables
 from ledgerline.sources.sinks import append_raw, new_batch_id, read_back, run_together
@@ -53,3 +53,27 @@ def invoice_version_asof(spark: SparkSession, base_dir: str) -> DataFrame:
         epoch_to_local("invoice_date", "tz").alias("invoice_date"), "total", F.col("version").alias("resource_version"), "plan_id",
         "billing_period", "billing_period_unit", F.col("total_subscription_value").alias("subscription_value"),
         difference.alias("difference"))
+
+
+def deferred_revenue_month(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,
+                           last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Revenue invoiced, earned and still deferred at each month's end, by site and currency, in cents.
+
+    An invoice is earned in equal parts over the months that it pays for, from the month of its
+    date on.  Without a known billing period that is one month.  Voided invoices do not count.
+    """
+    period = F.col("billing_period").cast("bigint")
+    months = F.when(period >= 1, F.when(F.col("billing_period_unit") == "month", period).otherwise(period * 12)).otherwise(1)
+    # Invoices of one month and length are earned alike, so only their sums are spread over months.
+    sums = (invoice_version_asof(spark, base_dir)
+            .where(F.col("invoice_date").isNotNull() & ~F.col("status").eqNullSafe("voided"))
+            .groupBy("entity", "currency_code", month_ordinal("invoice_date").alias("start"), months.alias("months"))
+            .agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total")))
+    first = F.greatest("start", F.lit(month_text_ordinal(first_month)))
+    last = F.least(F.col("start") + F.col("months") - 1, F.lit(month_text_ordinal(last_month)))
+    spread = sums.where(first <= last).withColumn("month_ord", F.explode(F.sequence(first.cast("bigint"), last)))
+    later = F.col("start") + F.col("months") - 1 - F.col("month_ord")
+    return (spread.groupBy(ordinal_to_month("month_ord").alias("month"), "entity", "currency_code").agg(
+        F.sum(F.when(F.col("month_ord") == F.col("start"), F.col("total")).otherwise(0)).alias("invoiced"),
+        F.sum(F.col("total") / F.col("months")).alias("recognised"),
+        F.sum(F.col("total") * later / F.col("months")).alias("deferred")))

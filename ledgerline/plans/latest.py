@@ -254,9 +254,9 @@ def latest_in_eur(spark: SparkSession, base_dir: str) -> DataFrame:
     The newest live version is chosen first and only those versions are
     priced, so the cost follows the number of subscriptions, not of versions.
     """
-    from ledgerline.operators.pricing import price_versions
+    from ledgerline.operators.pricing import PRICED_FROM, price_versions
 
-    loc = H.localized_subscriptions(spark, base_dir)
+    loc = H.localized_subscriptions(spark, base_dir).select(*PRICED_FROM)
     newest = newest_per_key(loc, PARENT_KEY, ORDER, deleted="deleted")
     priced = price_versions(newest, tables.coupon_catalog(spark, base_dir))
     quotes = R.latest_rates(R.unpivot_rates(tables.rate_feed(spark, base_dir)))

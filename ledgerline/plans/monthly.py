@@ -97,10 +97,10 @@ def write_snapshots(spark: SparkSession, wh: Warehouse, first_month: str, last_m
 
 def monthly_snapshot(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH,
                      warehouse: Warehouse | None = None) -> DataFrame:
-    """Snapshot of one month, stored as the ``month=yyyy-MM`` partition of ``monthly_snapshot``."""
+    """Snapshot of one month, stored as the ``month=yyyy-MM`` partition of ``monthly_snapshot``; listed by descending id."""
     wh = warehouse or Warehouse.fresh(spark, "monthly")
     m = month_text(year, month)
-    return write_snapshots(spark, wh, m, m, base_dir)
+    return SN.order_snapshot(write_snapshots(spark, wh, m, m, base_dir))
 
 
 def monthly_snapshot_manual_rates(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR,
@@ -167,9 +167,9 @@ def comparison_frame(spark: SparkSession, base_dir: str, first_month: str, last_
 def monthly_kpis(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH,
                  warehouse: Warehouse | None = None) -> DataFrame:
     """The seven revenue KPIs of one month, read from its stored snapshot partition."""
-    snap = monthly_snapshot(spark, base_dir, year, month, warehouse)
-    grid = spark.range(1).select(F.lit(month_text(year, month)).alias("month"))
-    return SN.kpis(snap, grid)
+    m = month_text(year, month)
+    snap = write_snapshots(spark, warehouse or Warehouse.fresh(spark, "monthly"), m, m, base_dir)
+    return SN.kpis(snap, spark.range(1).select(F.lit(m).alias("month")))
 
 
 def kpi_series(spark: SparkSession, base_dir: str, first_month: str = DEFAULT_FIRST_MONTH,

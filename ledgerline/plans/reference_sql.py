@@ -934,7 +934,43 @@ SELECT entity, CAST(months AS INTEGER) AS months, at_risk, churned,
        product(1 - churned / at_risk) OVER (PARTITION BY entity ORDER BY months) AS survival FROM counts"""
 
 
+DEFERRED_REVENUE_MONTH = f"""
+WITH i AS (
+  SELECT entity, currency_code, coalesce(total, 0) AS total, date_trunc('month', invoice_date) AS begun,
+         CASE WHEN billing_period IS NULL OR billing_period < 1 THEN 1 WHEN billing_period_unit = 'month' THEN billing_period
+              ELSE billing_period * 12 END AS n
+  FROM ({INVOICE_VERSION_ASOF}) WHERE invoice_date IS NOT NULL AND status IS DISTINCT FROM 'voided'),
+steps AS (SELECT *, unnest(range(0, CAST(n AS BIGINT))) AS k FROM i),
+parts AS (SELECT *, strftime(begun + to_months(CAST(k AS INTEGER)), '%Y-%m') AS month FROM steps)
+SELECT month, entity, currency_code,
+       CAST(coalesce(sum(total) FILTER (k = 0), 0) AS BIGINT) AS invoiced, sum(total / n) AS recognised,
+       sum(total * (n - 1 - k) / n) AS deferred
+FROM parts WHERE month BETWEEN '{FIRST}' AND '{LAST}' GROUP BY month, entity, currency_code"""
+
+ACCOUNT_GROUPS = f"""
+WITH RECURSIVE c AS (SELECT entity, id, cf_holding_id, relationship FROM ({LATEST_CUSTOMERS})),
+named AS (
+  SELECT entity, id, unnest([relationship ->> '$.parent_id', relationship ->> '$.root_id']) AS name
+  FROM c WHERE json_valid(relationship)),
+shared AS (
+  SELECT entity, id, ['holding', cf_holding_id] AS thing FROM c WHERE regexp_matches(cf_holding_id, '\\S')
+  UNION SELECT entity, id, [entity, name] FROM named WHERE regexp_matches(name, '\\S')
+  UNION SELECT entity, id, [entity, id] FROM c),
+links AS (SELECT DISTINCT a.entity, a.id, b.entity AS to_entity, b.id AS to_id FROM shared a JOIN shared b USING (thing)),
+reached AS (
+  SELECT entity, id, entity AS to_entity, id AS to_id FROM c
+  UNION SELECT r.entity, r.id, l.to_entity, l.to_id FROM reached r JOIN links l ON l.entity = r.to_entity AND l.id = r.to_id),
+arr AS (SELECT entity, customer_id, sum(ARR_EUR) AS arr FROM ({LATEST_IN_EUR}) WHERE status IN ('active', 'non_renewing') GROUP BY ALL),
+grouped AS (SELECT entity, id, min((to_entity, to_id)) AS g FROM reached GROUP BY ALL),
+members AS (SELECT m.*, coalesce(a.arr, 0) AS arr FROM grouped m LEFT JOIN arr a ON a.entity = m.entity AND a.customer_id = m.id)
+SELECT entity, id AS customer_id, g[1] AS group_entity, g[2] AS group_customer_id, count(*) OVER (PARTITION BY g) AS group_customers,
+       arr AS arr_eur, sum(arr) OVER (PARTITION BY g) AS group_arr_eur FROM members"""
+
+
 QUERIES = {
+    "deferred_revenue_month": DEFERRED_REVENUE_MONTH,
+    "account_groups": ACCOUNT_GROUPS,
+    "latest_state_stream": LATEST_SUBSCRIPTIONS,
     "customer_cohort_arr": CUSTOMER_COHORT_ARR,
     "arr_restatements": ARR_RESTATEMENTS,
     "refresh_snapshots": REFRESH_SNAPSHOTS,

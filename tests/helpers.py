@@ -10,9 +10,10 @@ import duckdb
 import pandas as pd
 
 from ledgerline.plans import (
-    history, ingest, invoices, latest, monthly, publish, quality, receivables, reports, restatement, tenure, upsert)
+    accounts, history, ingest, invoices, latest, monthly, publish, quality, receivables, reports, restatement, tenure, upsert)
 from ledgerline.sources.tables import INPUT_TABLES
 from ledgerline.streaming import ingest as streaming
+from ledgerline.streaming.latest import latest_state_stream
 
 # Jobs by the name of what they compute; each takes (spark, data_dir).
 JOBS = {
@@ -83,6 +84,9 @@ JOBS = {
     "unbilled_subscriptions": receivables.unbilled_subscriptions,
     "normalize_invoices": invoices.normalize_invoices,
     "invoice_version_asof": invoices.invoice_version_asof,
+    "deferred_revenue_month": invoices.deferred_revenue_month,
+    "account_groups": accounts.account_groups,
+    "latest_state_stream": latest_state_stream,
     "credit_allocation": receivables.credit_allocation,
     "service_spells": tenure.service_spells,
     "customer_survival": tenure.customer_survival,
