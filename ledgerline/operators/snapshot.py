@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.pricing import CHURN_STATUSES, LIVE_STATUSES, REVENUE_STATUSES
 from ledgerline.functions.time import month_ordinal, ordinal_start, ordinal_to_month
 from ledgerline.operators.versions import newest_per_key
-from ledgerline.session import shared_dir
+from ledgerline.session import stored
 
 SNAPSHOT_COLUMNS = [
     "month", "entity", "id", "customer_id", "plan_id", "status", "currency_code", "started_at",
@@ -50,15 +50,11 @@ def month_of_text(month: str | Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
-def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last_ord: int,
+def monthly_spans(versions: DataFrame, keys: Sequence[str], first_ord: int, last_ord: int,
                   order: Sequence[str] = ("updated_epoch", "resource_version"), seen: str | None = None) -> DataFrame:
-    """Each key's current version at the end of every month of the range.
+    """Each version that is current at some month's end of the range, with its first and last such month.
 
-    ``versions`` has one row per version with a local ``updated_at``.  Adds
-    ``month_ord``: a version appears for each month whose end it is the
-    newest version with ``updated_at`` before that end.  ``seen`` names a
-    column with the first month that may know the version, if that depends on
-    more than ``updated_at``.
+    Takes what :func:`monthly_state` takes; the months are ``_from_ord`` and ``_to_ord``.
     """
     keys = list(keys)
     v = versions.where(F.col("updated_at") < ordinal_start(F.lit(last_ord + 1)))
@@ -74,9 +70,25 @@ def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last
              .withColumn("_from_ord", F.greatest(F.col("_upd_ord"), F.lit(first_ord)))
              .withColumn("_to_ord", F.least(F.coalesce(F.lead("_upd_ord").over(w) - 1, F.lit(last_ord)),
                                             F.lit(last_ord))))
-    spans = spans.where(F.col("_from_ord") <= F.col("_to_ord"))
-    return (spans.withColumn("month_ord", F.explode(F.sequence("_from_ord", "_to_ord")))
-            .drop("_upd_ord", "_from_ord", "_to_ord"))
+    return spans.where(F.col("_from_ord") <= F.col("_to_ord")).drop("_upd_ord")
+
+
+def over_months(spans: DataFrame) -> DataFrame:
+    """One row with ``month_ord`` for each month of a version's span."""
+    return spans.withColumn("month_ord", F.explode(F.sequence("_from_ord", "_to_ord"))).drop("_from_ord", "_to_ord")
+
+
+def monthly_state(versions: DataFrame, keys: Sequence[str], first_ord: int, last_ord: int,
+                  order: Sequence[str] = ("updated_epoch", "resource_version"), seen: str | None = None) -> DataFrame:
+    """Each key's current version at the end of every month of the range.
+
+    ``versions`` has one row per version with a local ``updated_at``.  Adds
+    ``month_ord``: a version appears for each month whose end it is the
+    newest version with ``updated_at`` before that end.  ``seen`` names a
+    column with the first month that may know the version, if that depends on
+    more than ``updated_at``.
+    """
+    return over_months(monthly_spans(versions, keys, first_ord, last_ord, order, seen))
 
 
 #: Parts over which a large customer's subscriptions are joined.
@@ -109,28 +121,26 @@ def snapshot(priced: DataFrame, customers: DataFrame, month_rates: DataFrame,
     (month_ord, currency_code, rate).  ``extra`` names further version
     columns to keep (such as ``resource_version``).
     """
-    state = monthly_state(priced.drop("first_landed_at"), ["entity", "id"], first_ord, last_ord)
+    # Priced versions feed both the customer aggregation and the join back.  They are stored before
+    # they are repeated for each month, so what is written grows with the versions, not the months.
+    spans = stored(monthly_spans(priced.drop("first_landed_at"), ["entity", "id"], first_ord, last_ord), "spans")
     start = ordinal_start("month_ord")
     end = ordinal_start(F.col("month_ord") + 1)
-    kept = in_reporting_month(state)
-    # The kept rows feed both the customer aggregation and the join back; a
-    # reliable checkpoint (in the shared checkpoint folder) computes them once.
-    shared_dir(kept.sparkSession)
-    kept = kept.checkpoint(eager=True)
+    kept = in_reporting_month(over_months(spans))
 
     # What is known of a customer is one row per month: flags over its subscriptions, combined
     # map-side, and its newest version.  A reseller's subscriptions are dealt over many tasks, and
     # only such a customer's row is repeated for each of them.
     group = ["month_ord", "entity", "customer_id"]
-    flags = kept.groupBy(*group).agg(
+    known = customer_as_of(customers, first_ord, last_ord).drop("updated_at")
+    flags = stored(kept.groupBy(*group).agg(
         F.max(F.col("status").isin(CHURN_STATUSES)).alias("_any_churn"),
         F.max(F.col("status").isin(LIVE_STATUSES)).alias("_any_live"),
-        F.min("started_at").alias("_first_start"), F.count("*").alias("_rows")).checkpoint(eager=True)
+        F.min("started_at").alias("_first_start"), F.count("*").alias("_rows")).join(known, group, "left"), "customers")
     rows = flags.agg(F.sum("_rows")).first()[0] or 0
     large = F.col("_rows") * LARGE_CUSTOMERS > F.lit(rows)
-    known = customer_as_of(customers, first_ord, last_ord).drop("updated_at")
     split = flags.where(large).select(*group, F.lit(CUSTOMER_PARTS).alias("_parts"))
-    flags = flags.join(known, group, "left").withColumn(
+    flags = flags.withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.when(large, CUSTOMER_PARTS - 1).otherwise(0))))
     part = F.pmod(F.hash("id"), F.coalesce("_parts", F.lit(1)))
     kept = kept.join(F.broadcast(split), group, "left").withColumn("_part", part).join(flags, [*group, "_part"], "left")

@@ -10,7 +10,6 @@ individually; other months stay untouched.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from ledgerline.operators.normalize import localize_customers, localize_subscrip
 from ledgerline.operators.pricing import price_versions
 from ledgerline.plans.history import landed_customers, landed_subscriptions
 from ledgerline.sources import tables
-from ledgerline.session import shared_dir
 from ledgerline.sources.sinks import read_months, replace_months, stored_months
 from ledgerline.sources.warehouse import Warehouse
 
@@ -127,15 +125,13 @@ def _write_comparisons(spark: SparkSession, wh: Warehouse, base_dir: str, first_
     needed = [ordinal_text(month_text_ordinal(first_month) - 1), *months]
     stored = stored_months(spark, table)
     missing = [m for m in needed if m not in stored]
-    parts = [read_months(spark, table, set(needed) & stored).select(*SN.SNAPSHOT_COLUMNS)] if len(missing) < len(needed) else []
-    if missing:
-        shared_dir(spark)
-        fresh = snapshot_frame(spark, base_dir, missing[0], missing[-1]).where(F.col("month").isin(missing)).checkpoint()
-        parts.append(fresh.select(*SN.SNAPSHOT_COLUMNS))
-        if new := [m for m in missing if m in months]:
-            replace_months(spark, fresh, table, wh.path("monthly_snapshot"), new)
-    snaps = reduce(DataFrame.unionByName, parts)
-    processed = SN.compare(snaps.where(F.col("month").isin(months)), snaps.where(F.col("month").isin(needed[:-1])))
+    fresh = snapshot_frame(spark, base_dir, missing[0], missing[-1]) if missing else None
+    if new := [m for m in missing if m in months]:
+        replace_months(spark, fresh, table, wh.path("monthly_snapshot"), new)
+    previous = read_months(spark, table, needed[:-1]).select(*SN.SNAPSHOT_COLUMNS)
+    if needed[0] in missing:  # the month before the range is compared with, but not stored
+        previous = previous.unionByName(fresh.where(F.col("month") == needed[0]))
+    processed = SN.compare(read_months(spark, table, months), previous)
     replace_months(spark, processed, wh.table("monthly_processed"), wh.path("monthly_processed"), months)
     return read_months(spark, wh.table("monthly_processed"), months).select(*SN.COMPARISON_COLUMNS)
 

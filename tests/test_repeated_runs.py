@@ -8,6 +8,7 @@ import pytest
 from helpers import data_dir
 from pyspark.sql import functions as F
 
+from ledgerline import session
 from ledgerline.operators import snapshot as SN
 from ledgerline.plans import history, ingest, latest, monthly, reports
 from ledgerline.sources import invoices, tables
@@ -37,6 +38,19 @@ def test_month_ranges_leave_other_months_alone(spark, base):
     assert set(_months(spark, wh, "monthly_processed")) == {"2021-02", "2021-06"}
 
 
+def test_comparisons_store_versions_not_their_months(spark, base, monkeypatch):
+    stored = {}
+
+    def counted(rows, label):
+        out = session.stored(rows, label)
+        stored[label] = out.count()
+        return out
+
+    monkeypatch.setattr(SN, "stored", counted)
+    monthly.comparison_backfill(spark, base, "2020-01", "2022-12")
+    assert 0 < stored["spans"] <= monthly.priced_history(spark, base).count()
+
+
 def test_daily_ingestion_stores_each_selection_once(spark, base):
     wh = Warehouse.fresh(spark, "daily-again")
     ingest.daily_ingestion(spark, base, since="all", warehouse=wh)
