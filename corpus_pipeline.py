@@ -48,9 +48,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces every credential by a placeholder."""
     used = ["text"]
-    found = secret_scan.find_secrets(stored(secret_scan.scan_texts(_apart(docs, used)), "scanned"))
-    clean = _restored(found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets"))), docs.columns, used)
-    return clean.withColumn("n_chars", F.length("text").cast("long"))
+    clean = secret_scan.redact_secrets(stored(secret_scan.scan_texts(_apart(docs, used)), "scanned"))
+    return _restored(clean, docs.columns, used).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -271,8 +271,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
              .join(sharing, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
     links = _confirmed(best, texts, percent).checkpoint()
-    crossing = _crossing_links(shared, classes, texts, connected_components(links), least, percent)
-    groups = connected_components(links.unionByName(crossing))
+    joined = connected_components(links)
+    crossing = _crossing_links(shared, classes, texts, joined, least, percent)
+    # Groups found so far stand for their links, so only what crosses between them is left to follow.
+    groups = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(crossing))
 
     member = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "print_a", "print_b", F.coalesce("component", "id").alias("class_component"))

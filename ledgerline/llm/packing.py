@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from ledgerline.llm.text import words
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Bytes of text to a group, and the bytes that a document counts for besides its text.
 GROUP_BYTES, ROW_BYTES = 24_000_000, 1500
+_TYPES = {"sequence_id": pa.string(), "n_words": pa.int64(), "doc_ids": pa.list_(pa.int64()),
+          "first_words": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "text": pa.string()}
 SEQUENCES = "sequence_id string, n_words long, doc_ids array<long>, first_words array<long>, lengths array<long>, text string"
 
 
@@ -86,21 +88,21 @@ def pack(sizes: list[int], sources: list, clusters: list, capacity: int) -> list
     return out.items
 
 
-def _packed(capacity: int, with_text: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def packed(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values(["doc_id", "n_words", "cluster"], kind="stable", ignore_index=True)
-        pieces = [(i, at, min(capacity, int(n) - at)) for i, n in enumerate(docs["n_words"]) for at in range(0, int(n), capacity)]
+def _packed(capacity: int, with_text: bool) -> Callable[[tuple, pa.Table], pa.Table]:
+    def packed(key: tuple, docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by([(c, "ascending") for c in ("doc_id", "n_words", "cluster")])
+        doc_ids, n_words, source, cluster = (docs.column(c).to_pylist() for c in ("doc_id", "n_words", "source", "cluster"))
+        pieces = [(i, at, min(capacity, n - at)) for i, n in enumerate(n_words) for at in range(0, n, capacity)]
         # The pieces of one document may not meet its copies, but each may stand anywhere else.
-        source, cluster = docs["source"].tolist(), docs["cluster"].tolist()
-        texts = [t for text, n in zip(docs["text"], docs["n_words"]) for t in _cut(text, int(n), capacity)] if with_text else []
+        texts = [t for text, n in zip(docs.column("text"), n_words) for t in _cut(text.as_py(), n, capacity)] if with_text else []
         rows = []
         for number, items in enumerate(pack([p[2] for p in pieces], [source[p[0]] for p in pieces],
                                             [cluster[p[0]] for p in pieces], capacity)):
             chosen = [pieces[i] for i in items]
             text = "\n\n".join(texts[i] for i in items) if with_text else None
-            ids = [None if pd.isna(docs["doc_id"][i]) else int(docs["doc_id"][i]) for i, _, _ in chosen]
-            rows.append((f"{key[0]}-{number}", sum(p[2] for p in chosen), ids, [p[1] for p in chosen], [p[2] for p in chosen], text))
-        return pd.DataFrame(rows, columns=["sequence_id", "n_words", "doc_ids", "first_words", "lengths", "text"])
+            rows.append((f"{key[0].as_py()}-{number}", sum(p[2] for p in chosen), [doc_ids[i] for i, _, _ in chosen],
+                         [p[1] for p in chosen], [p[2] for p in chosen], text))
+        return pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows), _TYPES.values())], names=list(_TYPES))
 
     return packed
 
@@ -133,4 +135,4 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cluster: str | None =
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
     group = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)).alias("group")
-    return sized.select(group, "*").groupBy("group").applyInPandas(_packed(capacity, with_text), SEQUENCES)
+    return sized.select(group, "*").groupBy("group").applyInArrow(_packed(capacity, with_text), SEQUENCES)

@@ -13,7 +13,7 @@ import math
 import re
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from heapq import nsmallest
 from itertools import accumulate
 
@@ -113,28 +113,23 @@ def learn_formats(scanned: DataFrame, sample: int = 600) -> tuple[list[Automaton
     return [learned[k] for k in "012" if learned[k]], [learned[k] for k in "-/" if learned[k]]
 
 
-def _labels(formats: list[Automaton], ordinary: list[Automaton], least: float):
-    """A column function that names all spans: patterns first, then tokens that look like credentials."""
+def _judge(formats: list[Automaton], ordinary: list[Automaton], least: float) -> Callable[[Iterable[str], Iterable[str]], list[str]]:
+    """A function that names all spans of a scanned text: those of patterns, and tokens that look like credentials."""
     def credible(value: str) -> bool:
         shape = value.translate(_SYMBOLS)
         # Without ordinary text, the four kinds of characters and the six signs count as equally likely.
         usual = max((log_likelihood(o, shape) for o in ordinary), default=-math.log(10) * len(shape))
         return max((log_likelihood(f, shape) for f in formats), default=float("-inf")) - usual >= least * len(shape)
 
-    @F.pandas_udf(_LIST)
-    def label(parts: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for part in parts:
-            out = []
-            for spans, tokens in zip(part["spans"], part["tokens"]):
-                found = [tuple(map(int, s.split(":", 3)[:3])) for s in spans]
-                found = [(s, k, e) for k, s, e in found]
-                for start, value in (t.split(":", 1) for t in tokens):
-                    if credible(value):
-                        found.append((int(start), 3, int(start) + len(value)))
-                out.append([f"{KINDS[k]}:{s}:{e}" for s, k, e in sorted(found)])
-            yield pd.Series(out)
+    def judge(spans: Iterable[str], tokens: Iterable[str]) -> list[str]:
+        found = [tuple(map(int, s.split(":", 3)[:3])) for s in spans]
+        found = [(s, k, e) for k, s, e in found]
+        for start, value in (t.split(":", 1) for t in tokens):
+            if credible(value):
+                found.append((int(start), 3, int(start) + len(value)))
+        return [f"{KINDS[k]}:{s}:{e}" for s, k, e in sorted(found)]
 
-    return label
+    return judge
 
 
 def find_secrets(scanned: DataFrame, least: float = 0.7) -> DataFrame:
@@ -144,20 +139,42 @@ def find_secrets(scanned: DataFrame, least: float = 0.7) -> DataFrame:
     character from which an unlabelled token counts as a credential.  Null and empty texts
     have no spans.
     """
-    return scanned.withColumn("secrets", _labels(*learn_formats(scanned), least)(F.col("scan"))).drop("scan")
+    judge = _judge(*learn_formats(scanned), least)
+
+    @F.pandas_udf(_LIST)
+    def label(scan: pd.DataFrame) -> pd.Series:
+        return pd.Series([judge(*found) for found in zip(scan["spans"], scan["tokens"])], dtype=object)
+
+    return scanned.withColumn("secrets", label(F.col("scan"))).drop("scan")
+
+
+def redact_secrets(scanned: DataFrame, least: float = 0.7) -> DataFrame:
+    """``scanned`` (from ``scan_texts``, stored) with every secret in ``text`` replaced by its kind, as ``redact`` does.
+
+    Secrets are judged and replaced in one pass, so a task needs one Python process, not two.
+    """
+    judge = _judge(*learn_formats(scanned), least)
+
+    @F.pandas_udf(StringType())
+    def clean(texts: pd.Series, scan: pd.DataFrame) -> pd.Series:
+        found = zip(texts, scan["spans"], scan["tokens"])
+        return pd.Series([_redacted(text, judge(spans, tokens)) for text, spans, tokens in found], dtype=object)
+
+    return scanned.withColumn("text", clean(F.col("text"), F.col("scan"))).drop("scan")
+
+
+def _redacted(text: str | None, spans: Iterable[str]) -> str | None:
+    if text is None:
+        return None
+    parts, at = [], 0
+    for kind, start, end in (s.split(":") for s in spans):
+        if int(start) >= at:
+            parts += [text[at:int(start)], f"<{kind}>"]
+        at = max(at, int(end))
+    return "".join([*parts, text[at:]]) if parts else text
 
 
 @F.pandas_udf(StringType())
 def redact(texts: pd.Series, secrets: pd.Series) -> pd.Series:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    out = []
-    for text, spans in zip(texts, secrets):
-        if text is not None and len(spans):
-            parts, at = [], 0
-            for kind, start, end in (s.split(":") for s in spans):
-                if int(start) >= at:
-                    parts += [text[at:int(start)], f"<{kind}>"]
-                at = max(at, int(end))
-            text = "".join([*parts, text[at:]])
-        out.append(text)
-    return pd.Series(out, dtype=object)
+    return pd.Series([_redacted(text, spans) for text, spans in zip(texts, secrets)], dtype=object)

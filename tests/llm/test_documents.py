@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from itertools import product
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -183,6 +184,18 @@ def test_secrets_are_found_and_redacted(spark, docs):
     assert clean[102]["clean"] is None and clean[103]["clean"] == "plain words only"
 
 
+def test_documents_are_cleaned_in_one_pass(spark, docs, capsys):
+    # Credentials made up for the test.
+    rng = random.Random(7)
+    rows = [(i, f"{t} token = {rng.getrandbits(160):040x} {t}", "s") for i, t in enumerate(_texts(40))] + [(90, None, "s"), (91, "", None)]
+    scanned = secret_scan.scan_texts(docs(rows)).checkpoint()
+    expected = secret_scan.find_secrets(scanned).select("doc_id", secret_scan.redact("text", "secrets").alias("text")).collect()
+    clean = corpus_pipeline.secrets(spark, docs(rows), "")
+    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {(r["doc_id"], r["text"]) for r in expected}
+    clean.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_bare_keys_are_found_where_they_outnumber_other_long_tokens(spark, docs):
     # Credentials made up for the test; many of the bare ones have fewer than four digits.
     rng = random.Random(6)
